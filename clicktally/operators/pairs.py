@@ -158,3 +158,20 @@ def pairs_per_second(clicks: DataFrame, within_s: int = 2, hot_bucket_rows: int
     b = g.select(F.col("epoch_s").alias("s_b"), F.col("key").alias("key_b"), F.col("c").alias("c_b"))
     j = band_join(a, b, within_s, lambda: F.col("key_a") < F.col("key_b"), hot_bucket_rows=hot_bucket_rows)
     return j.groupBy(F.col("s_a").alias("epoch_s")).agg(F.sum(F.col("c_a") * F.col("c_b")).alias("n_pairs"))
+
+
+def close_pairs_between(a_clicks: DataFrame, b_clicks: DataFrame, within_s: int = 2,
+                        hot_bucket_rows: int | None = None) -> DataFrame:
+    """One-way close pairs with ``a`` drawn from ``a_clicks`` and ``b`` from ``b_clicks``.
+
+    Used by incremental pairing: the pairs a new batch completes are those between the batch and
+    itself or earlier clicks, and between earlier clicks and the batch.
+    """
+    ga = _groups(a_clicks, "ts", "id")
+    gb = b_clicks.groupBy("epoch_s", "id").agg(F.count(F.lit(1)).alias("c"))
+    a = ga.select(F.col("epoch_s").alias("s_a"), F.col("ts").alias("ts_a"), F.col("id").alias("id_a"),
+                  integer_order_key(F.col("id")).alias("key_a"), F.col("c").alias("c_a"))
+    b = gb.select(F.col("epoch_s").alias("s_b"), F.col("id").alias("id_b"),
+                  integer_order_key(F.col("id")).alias("key_b"), F.col("c").alias("c_b"))
+    j = band_join(a, b, within_s, lambda: F.col("key_a") < F.col("key_b"), hot_bucket_rows=hot_bucket_rows)
+    return _expand(j.withColumn("m", F.col("c_a") * F.col("c_b")), "m", "ts_a", "id_a", "id_b")

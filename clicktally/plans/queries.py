@@ -198,3 +198,97 @@ def busiest_pair_seconds(spark: SparkSession, folder: str, k: int = 20, within_s
     per_second = pairs.pairs_per_second(events.join_clicks(log_lines(spark, folder), integer_ids=True), within_s)
     ranked = flags.ranked_top(per_second, k, [F.col("n_pairs").desc(), F.col("epoch_s").asc()])
     return ranked.select(F.col("rank").cast("int"), F.timestamp_seconds("epoch_s").alias("second"), "n_pairs")
+
+
+# ---- ordered reports, round trip, ingest ---------------------------------------------------------
+
+def sorted_word_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts with each word's 1-based position in UTF-8 byte order."""
+    from clicktally.plans.jobs import sorted_word_counts
+
+    return sorted_word_counts(corpus(spark, folder))
+
+
+def sorted_flag_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-key flag counts with each key's 1-based position in UTF-8 byte order."""
+    from clicktally.plans.jobs import sorted_flag_counts
+
+    return sorted_flag_counts(log_lines(spark, folder))
+
+
+def event_log_text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines with six or more fields, written as comma-separated text and read back."""
+    from clicktally.plans.jobs import event_log_text_roundtrip as roundtrip
+    from clicktally.sources.tables import scratch_dir
+
+    return roundtrip(spark, log_lines(spark, folder), scratch_dir(spark, "event-log-text"))
+
+
+def log_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed event table loaded from the log lines, one row per line position."""
+    from clicktally.plans.ingest import ingest_lines, read_event_table
+    from clicktally.sources.tables import scratch_dir
+
+    table = scratch_dir(spark, "events")
+    ingest_lines(spark, log_lines(spark, folder), table)
+    return read_event_table(spark, table)
+
+
+# ---- sketches, graph, feed, model -----------------------------------------------------------------
+
+def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct tokens (HyperLogLog++)."""
+    from clicktally.operators import sketches
+
+    return sketches.approx_distinct_words(corpus(spark, folder))
+
+
+def approx_heavy_words(spark: SparkSession, folder: str, phi: float = 0.001) -> DataFrame:
+    """Tokens with at least ``phi`` of all occurrences (Misra-Gries candidates, counted exactly)."""
+    from clicktally.operators import sketches
+
+    return sketches.approx_heavy_words(corpus(spark, folder), phi)
+
+
+def approx_distinct_ids_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Per group key, the estimated number of distinct non-empty id texts."""
+    from clicktally.operators import sketches
+
+    return sketches.approx_distinct_ids_per_key(flags.full_rows(log_lines(spark, folder)))
+
+
+def approx_close_pair_count(spark: SparkSession, folder: str, within_s: int = 2) -> DataFrame:
+    """The one-way close pair count, from per-second counts, without producing pairs."""
+    total = close_pair_total(spark, folder, within_s)
+    return total.select(F.col("n_pairs").cast("double").alias("n_pairs_est"))
+
+
+def feed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed records with each ``(partition, offset)`` taken once (redeliveries dropped)."""
+    return read_table(spark, folder, "activity_feed").dropDuplicates(["partition", "offset"])
+
+
+def close_pairs_feed(spark: SparkSession, folder: str, within_s: int = 2) -> DataFrame:
+    """One-way close pairs over the message feed, each record once."""
+    return pairs.close_pairs(events.join_clicks(feed_records(spark, folder), integer_ids=True), within_s)
+
+
+def co_click_rings(spark: SparkSession, folder: str, min_pairs: int = 3) -> DataFrame:
+    """Rings of ids that repeatedly click together: connected groups of the co-click graph."""
+    from clicktally.operators import graph
+
+    return graph.co_click_rings(co_click_pair_counts(spark, folder), min_pairs)
+
+
+def co_click_rank(spark: SparkSession, folder: str, min_pairs: int = 3) -> DataFrame:
+    """PageRank of ids in the co-click graph."""
+    from clicktally.operators import graph
+
+    return graph.co_click_rank(co_click_pair_counts(spark, folder), min_pairs)
+
+
+def bot_score_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score of each clicking integer id being automated, learned from reviews of even ids."""
+    from clicktally.operators import model
+
+    return model.bot_scores(log_lines(spark, folder), read_table(spark, folder, "id_reviews"))

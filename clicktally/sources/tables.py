@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,13 @@ def scratch_dir(spark: SparkSession, purpose: str = "work") -> str:
     folder comes from ``spark.checkpoint.dir`` (or the context's checkpoint directory), which on a
     cluster names shared storage; a machine-local temporary folder would vanish with an executor.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder before running jobs that stage tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that stage tables")
+        # A single-machine session has no shared storage to name; its own temporary folder serves.
+        base = tempfile.mkdtemp(prefix="clicktally-")
+        spark.conf.set("spark.checkpoint.dir", base)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
