@@ -58,7 +58,6 @@ def band_join(
     over those columns. The result has the columns of both sides.
     """
     w = _check_width(within_s)
-    cols = left.columns + right.columns
     lb = left.withColumn("_bucket", F.explode(F.array(*[_bucket(left_time, w) + d for d in (-1, 0, 1)])))
     rb = right.withColumn("_bucket", _bucket(right_time, w))
 
@@ -91,9 +90,10 @@ def band_join(
     else:
         keys = ["_bucket"]
 
-    cond = [lb[k] == rb[k] for k in keys]
-    band = F.abs(lb[left_time] - rb[right_time]) < F.lit(w)
+    lb, rb = lb.alias("_l"), rb.alias("_r")
+    cond = [F.col(f"_l.{k}") == F.col(f"_r.{k}") for k in keys]
+    band = F.abs(F.col(f"_l.{left_time}") - F.col(f"_r.{right_time}")) < F.lit(w)
     joined = lb.join(rb, cond, "inner").where(band)
     if residual is not None:
         joined = joined.where(residual())
-    return joined.select(*[F.col(c) for c in cols])
+    return joined.select(*[F.col(f"_l.{c}") for c in left.columns], *[F.col(f"_r.{c}") for c in right.columns])
