@@ -41,10 +41,12 @@ def with_epoch_seconds(df: DataFrame, text: str = "ts", out: str = "epoch_s") ->
     The same rule as :func:`valid_epoch_seconds`, staged as successive projections so that the
     regular expression runs once per row and generated code stays small inside larger plans.
     """
-    parts = F.split(F.regexp_extract(F.col(text), _WHOLE, 1), "[- :]")
-    staged = df.withColumn("_dt_parts", F.when(F.col(text).rlike(LEADING_DATETIME), parts))
+    from clicktally.functions.logline import materialize
+
+    whole = F.regexp_extract(F.col(text), _WHOLE, 1)
     names = ["_dt_y", "_dt_mo", "_dt_d", "_dt_h", "_dt_mi", "_dt_s"]
-    staged = staged.select("*", *[F.get("_dt_parts", i).try_cast("int").alias(n) for i, n in enumerate(names)])
+    staged = materialize(df, _dt_parts=F.when(whole != "", F.split(whole, "[- :]")))
+    staged = materialize(staged, **{n: F.get("_dt_parts", i).try_cast("int") for i, n in enumerate(names)})
     y, mo, d, h, mi, s = (F.col(n) for n in names)
     stamp = F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
     ok = stamp.isNotNull() & (y >= 1) & (y <= 9999) & (h <= 23) & (mi <= 59) & (s <= 59)

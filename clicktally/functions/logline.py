@@ -58,19 +58,33 @@ def flag_is_set(field: Column) -> Column:
     return F.coalesce(field == F.lit("1"), F.lit(False))
 
 
+def materialize(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    Catalyst pushes filters below projections by copying the projected expressions into the
+    filter, so a parsed field read by several filters and projections would re-run its regular
+    expressions each time (and can make the generated code exceed the JVM's method size limit).
+    A one-row generator (``inline`` of a one-element array) is not something filters are pushed
+    through, so the expressions inside it are evaluated once and later steps read the results.
+    """
+    one = F.struct(*[e.alias(k) for k, e in exprs.items()])
+    return df.select("*", F.inline(F.array(one)))
+
+
 def with_fields(lines: DataFrame, value: str = "value", strip_cr: bool = True, n: int = 6) -> DataFrame:
     """Add ``n_fields`` and the first ``n`` positional fields (named by :data:`FIELD_NAMES`).
 
-    Staged as successive projections: the line text, then its bounded split and field count,
-    then the fields, so each step is computed once per row.
+    One regular expression drops the trailing carriage return (if ``strip_cr``) and the trailing
+    commas; the text is then split once, bounded at ``n + 1`` parts, and its commas are counted
+    for the exact field count. Both are materialized once per row.
     """
-    text = line_text(F.col(value)) if strip_cr else F.col(value)
-    staged = lines.withColumn("_lt", _without_trailing_commas(text))
+    trailing = r",*\r?\z" if strip_cr else r",*\z"
+    staged = materialize(lines, _lt=F.regexp_replace(F.col(value), trailing, ""))
     commas = F.char_length("_lt") - F.char_length(F.replace(F.col("_lt"), F.lit(","), F.lit("")))
-    staged = staged.select(
-        "*",
-        F.when(F.col("_lt") == "", F.lit(0)).otherwise(commas + 1).cast("int").alias("n_fields"),
-        F.split(F.col("_lt"), ",", n + 1).alias("_lp"),
+    staged = materialize(
+        staged,
+        n_fields=F.when(F.col("_lt") == "", F.lit(0)).otherwise(commas + 1).cast("int"),
+        _lp=F.split(F.col("_lt"), ",", n + 1),
     )
     out = staged.select(
         "*", *[F.when(F.col("n_fields") > i, F.get("_lp", i)).alias(FIELD_NAMES[i]) for i in range(n)]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(path, offset, value, file_mtime)`` for every line of the text files under ``path``."""
-    raw = spark.read.option("lineSep", "\n").text(path).select(
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_modification_time").alias("file_mtime"),
