@@ -38,8 +38,8 @@ FLAG_COLS = ["n_flag1", "n_click", "n_flag3"]
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Feed records landing as Parquet files under ``path``, as a stream."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    """Feed records landing as Parquet files anywhere under ``path``, as a stream."""
+    reader = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
