@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 from clicktally.functions.ids import integer_order_key
 from clicktally.operators.bandjoin import band_join, _check_width
 
+# Group rows per time bucket above which a bucket is split across tasks (see bandjoin).
+HOT_BUCKET_ROWS = 1_000_000
+
 
 def _groups(clicks: DataFrame, *keys: str) -> DataFrame:
     return clicks.groupBy("epoch_s", *keys).agg(F.count(F.lit(1)).alias("c"))
@@ -35,7 +38,7 @@ def _expand(df: DataFrame, mult: str, *out) -> DataFrame:
     return df.select(*out, F.explode(F.sequence(F.lit(1), F.col(mult))).alias("_k")).drop("_k")
 
 
-def close_pairs(clicks: DataFrame, within_s: int = 2, hot_bucket_rows: int | None = None) -> DataFrame:
+def close_pairs(clicks: DataFrame, within_s: int = 2, hot_bucket_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
     """One-way close pairs ``(ts_a, id_a, id_b)``: ``id_a < id_b`` numerically, texts verbatim.
 
     ``clicks`` holds click rows with ``ts``, ``id`` (integer text) and ``epoch_s``.
@@ -50,7 +53,7 @@ def close_pairs(clicks: DataFrame, within_s: int = 2, hot_bucket_rows: int | Non
     return _expand(j.withColumn("m", F.col("c_a") * F.col("c_b")), "m", "ts_a", "id_a", "id_b")
 
 
-def close_pairs_directed(clicks: DataFrame, within_s: int = 2, hot_bucket_rows: int | None = None) -> DataFrame:
+def close_pairs_directed(clicks: DataFrame, within_s: int = 2, hot_bucket_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
     """Directed close pairs ``(ts_a, id_a, id_b)`` with different id texts, both directions.
 
     Each unordered pair of groups is joined once (``id_x < id_y`` as text) and emitted in both
@@ -73,7 +76,7 @@ def close_pairs_directed(clicks: DataFrame, within_s: int = 2, hot_bucket_rows:
     return _expand(both, "m", "p.ts_a", "p.id_a", "p.id_b")
 
 
-def co_click_pair_counts(clicks: DataFrame, within_s: int = 2, hot_bucket_rows: int | None = None) -> DataFrame:
+def co_click_pair_counts(clicks: DataFrame, within_s: int = 2, hot_bucket_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
     """Per pair of canonical integer ids, the one-way close pairs between them.
 
     ``clicks`` holds integer-id click rows with ``epoch_s`` and ``id_value`` (canonical text).
@@ -151,7 +154,7 @@ def close_pair_counts_per_id(clicks: DataFrame, within_s: int = 2) -> DataFrame:
     return out.where(F.col("n_pairs") > 0)
 
 
-def pairs_per_second(clicks: DataFrame, within_s: int = 2, hot_bucket_rows: int | None = None) -> DataFrame:
+def pairs_per_second(clicks: DataFrame, within_s: int = 2, hot_bucket_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
     """Per whole second of the a side, the one-way close pairs it starts: ``epoch_s, n_pairs``."""
     g = _groups(clicks, "id_value").withColumn("key", integer_order_key(F.col("id_value")))
     a = g.select(F.col("epoch_s").alias("s_a"), F.col("key").alias("key_a"), F.col("c").alias("c_a"))
@@ -161,7 +164,7 @@ def pairs_per_second(clicks: DataFrame, within_s: int = 2, hot_bucket_rows: int
 
 
 def close_pairs_between(a_clicks: DataFrame, b_clicks: DataFrame, within_s: int = 2,
-                        hot_bucket_rows: int | None = None) -> DataFrame:
+                        hot_bucket_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
     """One-way close pairs with ``a`` drawn from ``a_clicks`` and ``b`` from ``b_clicks``.
 
     Used by incremental pairing: the pairs a new batch completes are those between the batch and
