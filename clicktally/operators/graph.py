@@ -59,14 +59,19 @@ def _small_star(e: DataFrame) -> DataFrame:
     return to_min.union(self_to_min).distinct()
 
 
+def _digest(e: DataFrame) -> tuple:
+    """Number and hash sum of distinct links; equal for equal sets."""
+    return tuple(e.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first())
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(node, component)`` for every node of ``edges``; the component is its smallest label."""
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    state = _digest(e)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        before, state = state, _digest(e)
+        if state == before:
             break
     else:
         raise RuntimeError("connected components did not converge")
