@@ -10,7 +10,7 @@ strings have equal anchors, and each place in a text belongs to one string and o
 1. Anchors whose gram stands elsewhere too are candidates.
 2. Tasks sort the suffixes at their candidates, leave out those that repeat one of their own, and
    send the others as front-coded runs: each suffix gives only what follows the prefix it shares
-   with the one before it.
+   with the one before it. Runs are compressed.
 3. Receivers merge the runs with a loser tree. A match compares the lengths of known common
    prefixes first and reads bytes only beyond them. Neighbours that share a gram are then compared
    to the left of the anchor as well, which gives the exact repeated spans.
@@ -192,6 +192,14 @@ def _utf8(texts: list[str]) -> list[bytes]:
     return [t.encode("utf-8", "replace") for t in texts]
 
 
+def _pack_run(run: bytes) -> bytes:
+    return len(run).to_bytes(8, "little") + pa.compress(run, codec="zstd", asbytes=True)
+
+
+def _unpack_run(packed: bytes) -> bytes:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+
+
 def _batch(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
     columns = list(zip(*rows, strict=True)) or [[]] * len(kinds)
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], names=list(kinds))
@@ -239,20 +247,31 @@ def _send(parts: int):
                         own = held[gram % parts]
                         if (other := own.setdefault(key, place)) != place:
                             own[key], later = min(place, other), max(place, other)
-                            spans.append((later[0] % parts, None, later[0], later[1], later[2] - len(key[1]), later[2] + len(key[0])))
+                            spans.append((later[0], later[1], later[2] - len(key[1]), later[2] + len(key[0])))
                         else:
                             size += 1
                     if size >= RUN_SUFFIXES:
-                        yield _batch(_sorted_runs(held) + spans, _SENT)
+                        yield _batch(_sorted_runs(held) + _united_spans(spans, parts), _SENT)
                         held, size, spans = defaultdict(dict), 0, []
-        yield _batch(_sorted_runs(held) + spans, _SENT)
+        yield _batch(_sorted_runs(held) + _united_spans(spans, parts), _SENT)
 
     return runs
 
 
+def _united_spans(spans: list[tuple[int, int, int, int]], parts: int) -> list[tuple]:
+    """Rows of the spans, those of a document that overlap as one."""
+    out: list[tuple] = []
+    for doc, tie, start, end in sorted(spans):
+        if out and out[-1][2:4] == (doc, tie) and start <= out[-1][5]:
+            out[-1] = (*out[-1][:5], max(end, out[-1][5]))
+        else:
+            out.append((doc % parts, None, doc, tie, start, end))
+    return out
+
+
 def _sorted_runs(held: dict[int, dict[tuple[bytes, bytes], Place]]) -> list[tuple]:
     return [
-        (part, write_run(sorted((suffix, left, place) for (suffix, left), place in own.items())), None, None, None, None)
+        (part, _pack_run(write_run(sorted((*key, place) for key, place in own.items()))), None, None, None, None)
         for part, own in held.items()
     ]
 
@@ -267,7 +286,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(batch.column("run").is_null()).select(list(_SPAN))
     for part in list(runs):
         rows = []
-        for span in repeated_spans(merge_runs(runs.pop(part))):
+        for span in repeated_spans(merge_runs([_unpack_run(r) for r in runs.pop(part)])):
             rows.append(span)
             if len(rows) == 100_000:
                 yield _batch(rows, _SPAN)
