@@ -127,7 +127,7 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     cut = suffixdedup.repeated_bytes(docs).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        F.coalesce(F.size("repeated_spans"), F.lit(0)).cast("long").alias("n_spans"),
+        F.size("repeated_spans").cast("long").alias("n_spans"),
         suffixdedup.kept_bytes("text", "repeated_spans").alias("kept"),
     )
     return cut.select(

@@ -231,8 +231,9 @@ def _send(parts: int):
         size = 0
         spans: list[tuple] = []
         for batch in batches:
-            ids, ties, candidates = batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(3)
-            for row, texts in slices(batch.column(2)):
+            ids, ties = (batch.column(name).to_pylist() for name in ("_key", "_tie"))
+            candidates = batch.column("_grams")
+            for row, texts in slices(batch.column("text")):
                 encoded = _utf8(texts)
                 owner, at, first, last, grams = anchors(encoded)
                 wanted = candidates.slice(row, len(texts))
@@ -300,7 +301,7 @@ def _unite(found: pa.Array) -> pa.Array:
     out = []
     for spans in found:
         united: list[dict] = []
-        for a, b in sorted((s["start"], s["end"]) for s in spans.as_py()):
+        for a, b in sorted((s["start"], s["end"]) for s in spans.as_py() or []):
             if united and a <= united[-1]["end"]:
                 united[-1]["end"] = max(b, united[-1]["end"])
             else:
@@ -333,7 +334,7 @@ def kept_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def repeated_bytes(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``repeated_spans``: the byte ranges of each text that stand earlier, or null.
+    """``docs`` with ``repeated_spans``: the byte ranges of each text that stand earlier.
 
     A null or empty text has none. Of rows with equal ``doc_id``, the one with the smaller text hash
     is the earlier; rows equal in both are one document and get the same spans. A null ``doc_id`` is
@@ -344,14 +345,12 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     grams = rows.mapInArrow(_grams, "gram long, doc_id long")
     shared = grams.withColumn("n", F.count("*").over(by_gram)).where("n > 1")
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    wanted = shared.groupBy(key.alias("_key")).agg(F.collect_set("gram").alias("grams"))
-    keyed = rows.select(key.alias("_key"), F.xxhash64("text").alias("tie"), "text")
+    wanted = shared.groupBy(key.alias("_key")).agg(F.collect_set("gram").alias("_grams"))
+    # Both joins below deal out the same rows by the same key, so the texts are shuffled once.
+    keyed = docs.withColumns({"_key": key, "_tie": F.xxhash64("text")})
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    candidates = keyed.join(wanted, "_key").select("_key", "tie", "text", "grams")
-    sent = candidates.mapInArrow(_send(parts), "part int, run binary, doc_id long, tie long, start int, end int")
+    sent = keyed.join(wanted, "_key").mapInArrow(_send(parts), "part int, run binary, doc_id long, tie long, start int, end int")
     spans = sent.repartition("part").mapInArrow(_merge, "doc_id long, tie long, start int, end int")
-    spans = spans.groupBy(F.col("doc_id").alias("_key"), F.col("tie").alias("_tie")).agg(
-        _unite(F.collect_list(F.struct("start", "end"))).alias("repeated_spans")
-    )
-    whole = docs.withColumns({"_key": key, "_tie": F.xxhash64("text")})
-    return whole.join(spans, ["_key", "_tie"], "left").select(*[whole[c] for c in docs.columns], "repeated_spans")
+    spans = spans.groupBy(F.col("doc_id").alias("_key")).agg(F.collect_list(F.struct("tie", "start", "end")).alias("_spans"))
+    own = F.filter("_spans", lambda s: s["tie"] == F.col("_tie"))
+    return keyed.join(spans, "_key", "left").select(*[keyed[c] for c in docs.columns if c != "repeated_spans"], _unite(own).alias("repeated_spans"))
