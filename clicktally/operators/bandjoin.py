@@ -16,9 +16,7 @@ The shuffle carries four rows per input row and comparisons depend on local dens
 ``hot_bucket_rows`` is set, buckets whose right side holds more rows are split: right rows take
 a salt ``hash(row) mod n_salts`` and left rows for that bucket are replicated once per salt, so the
 bucket's work is spread over ``n_salts`` tasks. The list of hot buckets has at most
-``right_rows / hot_bucket_rows`` entries; it is broadcast only after its row count is checked
-against ``max_broadcast_rows``, and joined by shuffle otherwise. Adaptive execution's skew-join
-handling stays on as a second line of defence.
+``right_rows / hot_bucket_rows`` entries; Spark broadcasts it when it is small.
 """
 
 from __future__ import annotations
@@ -28,8 +26,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def _check_width(within_s) -> int:
     if isinstance(within_s, bool) or not isinstance(within_s, int) or within_s < 1:
@@ -50,7 +46,6 @@ def band_join(
     left_time: str = "s_a",
     right_time: str = "s_b",
     hot_bucket_rows: int | None = None,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Inner join of ``left`` and ``right`` rows whose times differ by less than ``within_s``.
 
@@ -69,24 +64,13 @@ def band_join(
             .where(F.col("_n") > hot_bucket_rows)
             .select("_bucket", F.ceil(F.col("_n") / F.lit(hot_bucket_rows)).cast("int").alias("_salts"))
         )
-        n_hot = hot.count()
-        if n_hot > 0:
-            hot_side = F.broadcast(hot) if n_hot <= max_broadcast_rows else hot
-            rb = rb.join(hot_side, "_bucket", "left").withColumn(
-                "_salt",
-                F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-                    F.pmod(F.xxhash64(*right.columns), F.col("_salts"))
-                ).cast("int"),
-            ).drop("_salts")
-            lb = lb.join(hot_side, "_bucket", "left").withColumn(
-                "_salt",
-                F.explode(F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
-                    F.sequence(F.lit(0), F.col("_salts") - 1)
-                )),
-            ).drop("_salts")
-            keys = ["_bucket", "_salt"]
-        else:
-            keys = ["_bucket"]
+        rb = rb.join(hot, "_bucket", "left").withColumn(
+            "_salt", F.coalesce(F.pmod(F.xxhash64(*right.columns), F.col("_salts")), F.lit(0)).cast("int")
+        ).drop("_salts")
+        lb = lb.join(hot, "_bucket", "left").withColumn(
+            "_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+        ).drop("_salts")
+        keys = ["_bucket", "_salt"]
     else:
         keys = ["_bucket"]
 

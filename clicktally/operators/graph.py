@@ -100,30 +100,28 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     change falls below ``tol``.
     """
     d = _both_ways(edges)
-    deg = d.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).checkpoint(eager=True)
-    n = deg.count()
+    deg = d.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    shares = d.join(deg, "src").select("src", "dst", (1 / F.col("deg")).alias("share")).checkpoint(eager=True)
+    nodes = shares.select(F.col("src").alias("node")).distinct()
+    n = nodes.count()
     if n == 0:
-        return deg.select(F.col("src").alias("node"), F.lit(0.0).alias("rank")).limit(0)
-    ranks = deg.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank"))
-    base = (1.0 - damping) / n
-    done = 0
-    while done < max_iter:
+        return nodes.withColumn("rank", F.lit(0.0))
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
+    for _ in range(0, max_iter, CHECK_EVERY):
         before = ranks
         # A few steps per checkpoint: lineage stays short and convergence is checked per block.
         for _ in range(CHECK_EVERY):
-            share = ranks.join(deg, ranks.node == deg.src).select("src", (F.col("rank") / F.col("deg")).alias("share"))
-            incoming = d.join(share, "src").groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("s"))
-            ranks = deg.select(F.col("src").alias("node")).join(incoming, "node", "left").select(
-                "node", (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank")
+            received = F.sum(F.col("rank") * F.col("share"))
+            ranks = shares.join(ranks, shares.src == ranks.node).groupBy(shares.dst.alias("node")).agg(
+                (F.lit((1.0 - damping) / n) + F.lit(damping) * received).alias("rank")
             )
         ranks = ranks.checkpoint(eager=True)
-        done += CHECK_EVERY
         delta = ranks.join(before.withColumnRenamed("rank", "old"), "node").agg(
             F.max(F.abs(F.col("rank") - F.col("old")))
         ).first()[0]
-        if delta is not None and delta < tol:
-            break
-    return ranks
+        if delta < tol:
+            return ranks
+    raise RuntimeError("the ranks did not converge")
 
 
 def co_click_rank(pair_counts: DataFrame, min_pairs: int = 3) -> DataFrame:

@@ -27,15 +27,17 @@ from clicktally.functions.ids import integer_order_key
 from clicktally.operators.bandjoin import band_join, _check_width
 
 # Group rows per time bucket above which a bucket is split across tasks (see bandjoin).
-HOT_BUCKET_ROWS = 1_000_000
+HOT_BUCKET_ROWS = 10_000
 
 
 def _groups(clicks: DataFrame, *keys: str) -> DataFrame:
     return clicks.groupBy("epoch_s", *keys).agg(F.count(F.lit(1)).alias("c"))
 
 
-def _expand(df: DataFrame, mult: str, *out) -> DataFrame:
-    return df.select(*out, F.explode(F.sequence(F.lit(1), F.col(mult))).alias("_k")).drop("_k")
+def _expand(df: DataFrame, times_a: str, times_b: str, *out) -> DataFrame:
+    """Each row ``times_a * times_b`` times, without an array of that length."""
+    once = df.withColumn("_a", F.explode(F.sequence(F.lit(1), F.col(times_a))))
+    return once.withColumn("_b", F.explode(F.sequence(F.lit(1), F.col(times_b)))).select(*out)
 
 
 def close_pairs(clicks: DataFrame, within_s: int = 2, hot_bucket_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
@@ -50,7 +52,7 @@ def close_pairs(clicks: DataFrame, within_s: int = 2, hot_bucket_rows: int | Non
         F.col("epoch_s").alias("s_b"), F.col("id").alias("id_b"), F.col("key").alias("key_b"),
         F.col("c").alias("c_b"))
     j = band_join(a, b, within_s, lambda: F.col("key_a") < F.col("key_b"), hot_bucket_rows=hot_bucket_rows)
-    return _expand(j.withColumn("m", F.col("c_a") * F.col("c_b")), "m", "ts_a", "id_a", "id_b")
+    return _expand(j, "c_a", "c_b", "ts_a", "id_a", "id_b")
 
 
 def close_pairs_directed(clicks: DataFrame, within_s: int = 2, hot_bucket_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
@@ -67,13 +69,13 @@ def close_pairs_directed(clicks: DataFrame, within_s: int = 2, hot_bucket_rows:
     j = band_join(x, y, within_s, lambda: F.col("id_x") < F.col("id_y"),
                   left_time="s_x", right_time="s_y", hot_bucket_rows=hot_bucket_rows)
     both = j.select(
-        (F.col("c_x") * F.col("c_y")).alias("m"),
+        "c_x", "c_y",
         F.explode(F.array(
             F.struct(F.col("ts_x").alias("ts_a"), F.col("id_x").alias("id_a"), F.col("id_y").alias("id_b")),
             F.struct(F.col("ts_y").alias("ts_a"), F.col("id_y").alias("id_a"), F.col("id_x").alias("id_b")),
         )).alias("p"),
     )
-    return _expand(both, "m", "p.ts_a", "p.id_a", "p.id_b")
+    return _expand(both, "c_x", "c_y", "p.ts_a", "p.id_a", "p.id_b")
 
 
 def co_click_pair_counts(clicks: DataFrame, within_s: int = 2, hot_bucket_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
@@ -177,4 +179,4 @@ def close_pairs_between(a_clicks: DataFrame, b_clicks: DataFrame, within_s: int
     b = gb.select(F.col("epoch_s").alias("s_b"), F.col("id").alias("id_b"),
                   integer_order_key(F.col("id")).alias("key_b"), F.col("c").alias("c_b"))
     j = band_join(a, b, within_s, lambda: F.col("key_a") < F.col("key_b"), hot_bucket_rows=hot_bucket_rows)
-    return _expand(j.withColumn("m", F.col("c_a") * F.col("c_b")), "m", "ts_a", "id_a", "id_b")
+    return _expand(j, "c_a", "c_b", "ts_a", "id_a", "id_b")

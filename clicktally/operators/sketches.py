@@ -3,24 +3,22 @@
 * Distinct counts use Spark's HyperLogLog++ aggregate (``approx_count_distinct``): a fixed-size
   register array per group, merged across tasks by register-wise maximum, so the estimate does not
   change when rows repeat or arrive in another order.
-* Heavy hitters use Misra-Gries summaries (mergeable summaries): each task keeps at most ``k``
-  counters while reading its tokens, summaries are merged by summing and pruning to ``k``, and the
-  at most ``k`` candidates are then counted exactly in a second pass (a broadcast of at most ``k``
-  words). With ``k >= 10 / phi`` every word of frequency ``phi * N`` survives the pruning.
+* Heavy words come from Spark's frequent-items sketch (``approx_top_k``), which holds a bounded
+  number of counters per task. Its ``2 / phi`` best words are then counted exactly in a second pass,
+  with a broadcast of just these words.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.operators.words import words
 
 DISTINCT_WORDS_RSD = 0.005
-DISTINCT_IDS_RSD = 0.01
+DISTINCT_IDS_LOG2_SIZE = 14  # standard error 0.8 %; small sets are counted exactly
 
 
 def approx_distinct_words(lines: DataFrame, rsd: float = DISTINCT_WORDS_RSD) -> DataFrame:
@@ -28,42 +26,26 @@ def approx_distinct_words(lines: DataFrame, rsd: float = DISTINCT_WORDS_RSD) ->
     return words(lines).agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_words_est"))
 
 
-def approx_distinct_ids_per_key(full_rows: DataFrame, rsd: float = DISTINCT_IDS_RSD) -> DataFrame:
+def approx_distinct_ids_per_key(full_rows: DataFrame, log2_size: int = DISTINCT_IDS_LOG2_SIZE) -> DataFrame:
     """Per group key, the estimated number of distinct non-empty id texts (0 when none)."""
     ids = F.when(F.col("id") != "", F.col("id"))
-    return full_rows.groupBy("group_key").agg(F.approx_count_distinct(ids, rsd).cast("double").alias("n_ids_est"))
-
-
-def _misra_gries(k: int):
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            counts = counts.add(pdf["word"].value_counts(), fill_value=0)
-            if len(counts) > k:
-                # Merge rule of Misra-Gries: subtract the (k+1)-th largest counter, keep positives.
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"word": counts.index.astype(str), "c": counts.to_numpy(dtype="int64")})
-
-    return summarize
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(ids, log2_size))
+    return full_rows.groupBy("group_key").agg(F.coalesce(estimate, F.lit(0)).cast("double").alias("n_ids_est"))
 
 
 def approx_heavy_words(lines: DataFrame, phi: float = 0.001) -> DataFrame:
     """Words with at least ``phi`` of all token occurrences: ``word, n_est``.
 
-    Candidates come from merged Misra-Gries summaries; their counts are then taken exactly, so
+    Candidates come from a frequent-items sketch; their counts are then taken exactly, so
     every reported ``n_est`` is the word's true count and the report holds exactly the words at
     or above ``phi * N``.
     """
     if not 0 < phi < 1:
         raise ValueError("phi must lie strictly between 0 and 1")
-    k = math.ceil(10 / phi)
+    k = math.ceil(2 / phi)
     toks = words(lines)
-    summaries = toks.mapInPandas(_misra_gries(k), "word string, c long")
-    merged = summaries.groupBy("word").agg(F.sum("c").alias("c"))
-    candidates = merged.orderBy(F.col("c").desc(), F.col("word")).limit(k).select("word")
+    sketch = F.expr(f"approx_top_k(word, {k}, {min(20 * k, 1_000_000)})")
+    candidates = toks.agg(sketch.alias("top")).select(F.explode("top.item").alias("word"))
     total = toks.select(F.count(F.lit(1))).scalar()
     exact = toks.join(F.broadcast(candidates), "word").groupBy("word").agg(F.count(F.lit(1)).alias("n_est"))
     return exact.where(F.col("n_est") >= F.lit(phi) * total).select("word", "n_est")

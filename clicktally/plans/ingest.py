@@ -31,8 +31,9 @@ EVENT_KEY = ["path", "offset"]
 
 def _append_new(spark: SparkSession, rows: DataFrame, table_path: str, key: list[str]) -> None:
     rows = rows.dropDuplicates(key)
-    if fs.exists(spark, f"{table_path}/_SUCCESS") or fs.child_names(spark, table_path):
-        have = spark.read.parquet(table_path).select(*key)
+    if fs.exists(spark, table_path):
+        # The schema is given: a first write that was stopped leaves a folder without any file to infer it from.
+        have = spark.read.schema(rows.schema).parquet(table_path).select(*key)
         rows = rows.join(have, key, "left_anti")
     rows.write.mode("append").parquet(table_path)
 

@@ -14,14 +14,14 @@ to the offset range of the batch, so on a live stream it touches only recent fil
 **Lateness.** A record is late when its ``published_at`` is more than ``late_after`` (6 hours)
 after its event time; late records are written to a side table and not counted. Because the rule
 depends only on the record, results do not depend on batching or arrival order. A window (an hour,
-or a second) can no longer change once every feed partition has published past its end plus
-``late_after``; such windows are emitted then, and :meth:`FeedJob.finish` emits the rest when the
+or a second) can no longer change once every feed partition has arrived without a gap up to a
+record published past its end plus ``late_after``; such windows are emitted then, and :meth:`FeedJob.finish` emits the rest when the
 input is known to be complete.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktally.functions.eventtime import with_epoch_seconds
@@ -58,14 +58,18 @@ class FeedJob:
     def write_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.table(name)}/batch_id={batch_id}")
 
-    def read(self, name: str, before: int | None = None, schema: str | None = None) -> DataFrame | None:
+    def committed(self, name: str, before: int | None = None) -> list[int]:
+        """Batch ids whose write of the table ``name`` finished, in order."""
         path = self.table(name)
-        if not fs.child_names(self.spark, path):
+        ids = [int(n[9:]) for n in fs.child_names(self.spark, path) if n.startswith("batch_id=")]
+        return sorted(i for i in ids if (before is None or i < before) and fs.exists(self.spark, f"{path}/batch_id={i}/_SUCCESS"))
+
+    def read(self, name: str, before: int | None = None, last: bool = False) -> DataFrame | None:
+        """The finished batches of a table, or only its last one; None when there is none."""
+        path, ids = self.table(name), self.committed(name, before)
+        if not ids:
             return None
-        df = self.spark.read.parquet(path)
-        if before is not None:
-            df = df.where(F.col("batch_id") < before)
-        return df
+        return self.spark.read.option("basePath", path).parquet(*[f"{path}/batch_id={i}" for i in (ids[-1:] if last else ids)])
 
     def fresh_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Records of ``batch`` whose key no earlier batch accepted; recorded in the ledger."""
@@ -76,27 +80,46 @@ class FeedJob:
             if lo is not None:
                 seen = seen.where(F.col("offset").between(lo, hi)).select(*FEED_KEY)
                 batch = batch.join(seen, FEED_KEY, "left_anti")
-        self.write_batch(batch.select(*FEED_KEY).sortWithinPartitions(*FEED_KEY), "ledger", batch_id)
+        ledger = batch.select(*FEED_KEY, F.unix_seconds("published_at").alias("published_s"))
+        self.write_batch(ledger.sortWithinPartitions(*FEED_KEY), "ledger", batch_id)
         return batch
 
-    def watermark(self) -> int | None:
-        """Epoch seconds that every feed partition has published past (min of per-partition max)."""
-        seen = self.read("progress")
-        if seen is None:
-            return None
-        per_part = seen.groupBy("partition").agg(F.max("published_s").alias("m"))
-        return per_part.agg(F.min("m")).first()[0]
+    def watermark(self, partitions: int | None) -> int | None:
+        """Epoch seconds that every feed partition has published past without a gap, or None.
 
-    def note_progress(self, batch: DataFrame, batch_id: int) -> None:
-        prog = batch.groupBy("partition").agg(F.max(F.unix_seconds("published_at")).alias("published_s"))
-        self.write_batch(prog, "progress", batch_id)
+        ``partitions`` is the number of partitions of the feed. While one of them has not been seen,
+        or the number is not known, nothing is final.
+        """
+        progress = self.read("progress", last=True)
+        if progress is None or partitions is None:
+            return None
+        seen, lowest = progress.agg(F.count("*"), F.min("published_s")).first()
+        return lowest if seen >= partitions else None
+
+    def note_progress(self, batch_id: int) -> None:
+        """Per partition, how far its offsets have arrived without a gap, and the time of the last."""
+        ledger = self.read("ledger", before=batch_id + 1).drop("batch_id")
+        before = self.read("progress", before=batch_id, last=True)
+        if before is None:
+            before = self.spark.createDataFrame([], "partition int, next_offset bigint, published_s bigint")
+        before = before.select("partition", "next_offset", F.col("published_s").alias("reached_s"))
+        ahead = ledger.join(before, "partition", "left").withColumn("next_offset", F.coalesce("next_offset", F.lit(0)))
+        ahead = ahead.where(F.col("offset") >= F.col("next_offset"))
+        place = F.row_number().over(Window.partitionBy("partition").orderBy("offset")) - 1
+        unbroken = ahead.withColumn("place", place).where(F.col("offset") == F.col("next_offset") + F.col("place"))
+        moved = unbroken.select("partition", (F.col("offset") + 1).alias("next_offset"), "published_s")
+        kept = before.select("partition", "next_offset", F.col("reached_s").alias("published_s"))
+        progress = kept.unionByName(moved).groupBy("partition").agg(
+            F.max("next_offset").alias("next_offset"), F.max("published_s").alias("published_s"))
+        self.write_batch(progress, "progress", batch_id)
 
 
 def _typed(records: DataFrame) -> DataFrame:
     """Parsed records with ``epoch_s`` (valid time) and the late flag."""
     parsed = with_epoch_seconds(with_fields(records))
     return parsed.withColumn(
-        "late", F.coalesce(F.unix_seconds("published_at") - F.col("epoch_s") > LATE_AFTER_S, F.lit(False))
+        "late",
+        F.coalesce(F.unix_micros("published_at") - F.col("epoch_s") * 1_000_000 > LATE_AFTER_S * 1_000_000, F.lit(False)),
     )
 
 
@@ -140,29 +163,33 @@ class FeedFlagCounts(FeedJob):
         counts = fresh.where(F.col("n_fields") >= 6).groupBy("group_key").agg(
             *[F.count_if(flag_is_set(F.col(f))).alias(f"n_{f}") for f in ("flag1", "click", "flag3")]
         )
-        previous = self.read("counts", before=batch_id)
+        previous = self.read("counts", before=batch_id, last=True)
         if previous is not None:
-            last = previous.agg(F.max("batch_id")).first()[0]
-            previous = previous.where(F.col("batch_id") == last).drop("batch_id")
-            counts = previous.unionByName(counts).groupBy("group_key").agg(*[F.sum(c).alias(c) for c in FLAG_COLS])
+            counts = previous.drop("batch_id").unionByName(counts).groupBy("group_key").agg(*[F.sum(c).alias(c) for c in FLAG_COLS])
         self.write_batch(counts, "counts", batch_id)
 
     def result(self) -> DataFrame:
-        df = self.read("counts")
+        df = self.read("counts", last=True)
         if df is None:
             return self.spark.createDataFrame([], "group_key string, n_flag1 bigint, n_click bigint, n_flag3 bigint")
-        last = df.agg(F.max("batch_id")).first()[0]
-        return df.where(F.col("batch_id") == last).select("group_key", *[F.col(c).cast("long") for c in FLAG_COLS])
+        return df.select("group_key", *[F.col(c).cast("long") for c in FLAG_COLS])
 
 
 # ---- hourly windows ---------------------------------------------------------------------------------
 
 class FeedHourlyFlagCounts(FeedJob):
-    """Per (hour of event time, key) flag counts; late records to a side table; final windows emitted."""
+    """Per (hour of event time, key) flag counts; late records to a side table; final windows emitted.
+
+    ``partitions`` is the feed's number of partitions; without it, windows wait for :meth:`finish`.
+    """
+
+    def __init__(self, spark: SparkSession, state_path: str, partitions: int | None = None):
+        super().__init__(spark, state_path)
+        self.partitions = partitions
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fresh = _typed(self.fresh_records(batch, batch_id))
-        self.note_progress(batch, batch_id)
+        self.note_progress(batch_id)
         timed = F.col("epoch_s").isNotNull()
         self.write_batch(_quarantine(fresh, {"short": F.col("n_fields") < 6,
                                              "bad_time": (F.col("n_fields") >= 6) & ~timed}), "quarantine", batch_id)
@@ -172,7 +199,8 @@ class FeedHourlyFlagCounts(FeedJob):
             (F.col("epoch_s") - F.pmod("epoch_s", F.lit(3600))).alias("window_s"), "group_key"
         ).agg(*[F.count_if(flag_is_set(F.col(f))).alias(f"n_{f}") for f in ("flag1", "click", "flag3")])
         self.write_batch(counts, "partials", batch_id)
-        self._emit(batch_id, self.watermark())
+        if (watermark := self.watermark(self.partitions)) is not None:
+            self._emit(batch_id, watermark)
 
     def _emit(self, batch_id: int, watermark: int | None) -> None:
         """Emit windows whose end plus the lateness bound lies before ``watermark`` (all if None)."""
@@ -244,17 +272,19 @@ class FeedClosePairs(FeedJob):
 class FeedBurstAlerts(FeedJob):
     """An alert per second with at least ``min_ids`` distinct clicking ids, once, with final counts."""
 
-    def __init__(self, spark: SparkSession, state_path: str, min_ids: int = 5):
+    def __init__(self, spark: SparkSession, state_path: str, min_ids: int = 5, partitions: int | None = None):
         super().__init__(spark, state_path)
+        self.partitions = partitions
         self.min_ids = min_ids
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fresh = _typed(self.fresh_records(batch, batch_id))
-        self.note_progress(batch, batch_id)
+        self.note_progress(batch_id)
         clicks = fresh.where(is_click() & F.col("epoch_s").isNotNull() & ~F.col("late"))
         per = clicks.groupBy("epoch_s", "id").agg(F.count(F.lit(1)).alias("c"))
         self.write_batch(per, "seconds", batch_id)
-        self._emit(batch_id, self.watermark())
+        if (watermark := self.watermark(self.partitions)) is not None:
+            self._emit(batch_id, watermark)
 
     def _emit(self, batch_id: int, watermark: int | None) -> None:
         per = self.read("seconds")

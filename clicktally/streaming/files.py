@@ -15,8 +15,8 @@ from clicktally.plans.ingest import current_word_counts, merge_word_counts
 
 
 def read_text_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of text files landing under ``path``, with the file they came from as ``path``."""
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    """Lines of text files landing anywhere under ``path``, with the file they came from as ``path``."""
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path).select(F.col("_metadata.file_path").alias("path"), "value")

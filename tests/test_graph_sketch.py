@@ -91,3 +91,10 @@ def test_heavy_words_and_distinct_estimates(spark):
     assert abs(est - len(counts)) <= 0.02 * len(counts)
     again = sketches.approx_distinct_words(df.unionByName(df).orderBy(F.rand(1))).first().n_words_est
     assert again == est
+
+
+def test_small_groups_are_counted_exactly(spark):
+    rows = spark.range(40_000).selectExpr("cast(id % 2000 as string) as group_key", "cast(id as string) as id")
+    got = sketches.approx_distinct_ids_per_key(rows.union(spark.sql("select 'none', ''"))).collect()
+    assert {r["n_ids_est"] for r in got if r["group_key"] != "none"} == {20.0}
+    assert next(r for r in got if r["group_key"] == "none")["n_ids_est"] == 0
