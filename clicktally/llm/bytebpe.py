@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from clicktally.llm.textarrays import code_points, slices, span_hashes
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 @functools.cache
@@ -77,7 +78,7 @@ def pre_token_starts(points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start[:n])
 
 
-def encode_slice(texts: list[str], encode_new: Callable[[list[str]], list], known: dict) -> list[np.ndarray]:
+def encode_slice(texts: list[str], encode_new: Callable[[list[str]], list], known: dict[int, bytes]) -> list[np.ndarray]:
     """The ids of every text. ``encode_new`` encodes distinct pre-tokens; ``known`` remembers them."""
     joined, points, bounds = code_points(texts)
     starts = pre_token_starts(points, bounds)
@@ -94,10 +95,11 @@ def encode_slice(texts: list[str], encode_new: Callable[[list[str]], list], know
         first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
         at = first[new]
         pieces = [joined[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
-        known.update(zip([keys[i] for i in new.tolist()], encode_new(pieces), strict=True))
+        ids = [array("I", own).tobytes() for own in encode_new(pieces)]
+        known.update(zip([keys[i] for i in new.tolist()], ids, strict=True))
     found = [known[key] for key in keys]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    flat = np.frombuffer(b"".join(found), np.uint32)
     offsets = np.cumsum(sizes) - sizes
     each = sizes[codes]
     before = np.zeros(len(codes) + 1, np.int64)
