@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.llm.textarrays import code_points, slices, span_hashes
+from clicktally.llm.textarrays import bound_batches, code_points, slices, span_hashes
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 REMEMBERED = 300_000
@@ -230,6 +230,7 @@ def codec_columns(spark: SparkSession, vocabulary: str) -> tuple[Callable[[Colum
     empty text give no ids. ``decode`` turns such ids back into the text's UTF-8 bytes. The
     vocabulary, of fixed size, is read and hashed here and broadcast.
     """
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(PerfectHash(read_ranks(vocabulary)))
 
     @F.arrow_udf("binary")

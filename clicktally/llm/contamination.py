@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.llm.bytebpe import LETTER, NUMBER, _classes
-from clicktally.llm.textarrays import code_points, slices
+from clicktally.llm.textarrays import bound_batches, code_points, slices
 
 CHARS_PER_EDIT = 16
 BLOCK_CHARS = 2_000_000
@@ -146,6 +146,7 @@ def leak_column(items: DataFrame, text: str | Column = "text") -> Column:
     match nothing; of equal items each is reported. Documents are not shuffled.
     """
     spark = items.sparkSession
+    bound_batches(spark)
     items = items.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text")
     blocks = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS) + 1
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("item_chars", pa.int32())]))

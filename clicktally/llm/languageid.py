@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.llm.bytebpe import LETTER, _classes
-from clicktally.llm.textarrays import code_points, mix, slices
+from clicktally.llm.textarrays import bound_batches, code_points, mix, slices
 
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
@@ -82,6 +82,7 @@ def fit(labelled: DataFrame, alpha: float = 0.5) -> LanguageModel:
                 names=["lang", "bucket", "n"],
             )
 
+    bound_batches(labelled.sparkSession)
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
     found = rows.mapInArrow(counts, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     table = found.toPandas()
@@ -121,6 +122,7 @@ def language(docs: DataFrame, model: LanguageModel, text: str | Column = "text")
     ``score`` compares the languages by their probability per n-gram, so a long text is not sure by
     its length alone. A null text and one without a letter are ``und`` with score 0.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktally.llm.textarrays import code_points, lower_ascii, mix, slices, span_hashes, word_spans
+from clicktally.llm.textarrays import bound_batches, code_points, lower_ascii, mix, slices, span_hashes, word_spans
 from clicktally.sources.tables import scratch_dir
 
 RESOLUTION = 1 << 21
@@ -159,6 +159,7 @@ class NgramModel:
 def train(texts: DataFrame) -> NgramModel:
     """Learn from every row of ``texts`` (column ``text``; null is empty)."""
     spark = texts.sparkSession
+    bound_batches(spark)
     words = scratch_dir(spark, "words")
     _count(texts, pairs=False).write.parquet(words)
     counted = spark.read.schema(_COUNTS).parquet(words)

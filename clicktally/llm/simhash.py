@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktally.llm.textarrays import bound_batches
 from clicktally.operators.graph import connected_components
 from clicktally.sources.tables import scratch_dir
 
@@ -189,6 +190,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     like any other. A null ``doc_id`` never names a group that has another id.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     staged = scratch_dir(spark, "simhash")
     docs.select("doc_id", fingerprint("text", shingle).alias("fp")).write.parquet(staged)
     rows = spark.read.schema("doc_id long, fp long").parquet(staged)

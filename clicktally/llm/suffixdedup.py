@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
-from clicktally.llm.textarrays import slices, span_hashes
+from clicktally.llm.textarrays import bound_batches, slices, span_hashes
 
 LENGTH = 100
 GRAM = 32
@@ -340,6 +340,7 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     is the earlier; rows equal in both are one document and get the same spans. A null ``doc_id`` is
     smaller than any other.
     """
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     by_gram = Window.partitionBy("gram")
     grams = rows.mapInArrow(_grams, "gram long, doc_id long")

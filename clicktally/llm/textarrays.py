@@ -11,13 +11,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SLICE_CHARS = 500_000
+BATCH_ROWS = 500
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Spark send Python at most :data:`BATCH_ROWS` rows at once in this session.
+
+    The default of 10,000 rows is meant for short columns; that many long texts fill a worker's memory.
+    """
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= BATCH_ROWS:
+        spark.conf.set(rows, BATCH_ROWS)
+
+
 def slices(texts: pa.Array | list, limit: int = SLICE_CHARS) -> Iterator[tuple[int, list[str]]]:
     """``(first row, texts)`` for consecutive rows with about ``limit`` characters; null is empty."""
     first, held, size = 0, [], 0
