@@ -15,15 +15,15 @@ cost one join row, not c² comparisons.
 
 The counting jobs never materialise pairs where a closed form exists: with ``N_s`` the clicks in
 second ``s``, the ordered pairs within the band are ``sum_s N_s * sum_{|d| < w} N_{s+d}``, and the
-pairs with equal ids are the same sum taken per id. Those are equi-joins of per-second tables.
+pairs with equal ids are the same sum taken per id. Those are grouped sums of per-second counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktally.functions.ids import integer_order_key
+from clicktally.functions.ids import canonical_integer, integer_order_key
 from clicktally.operators.bandjoin import band_join, _check_width
 
 # Group rows per time bucket above which a bucket is split across tasks (see bandjoin).
@@ -94,50 +94,46 @@ def co_click_pair_counts(clicks: DataFrame, within_s: int = 2, hot_bucket_rows:
     )
 
 
-def _window_sums(counts: DataFrame, within_s: int, *keys: str) -> DataFrame:
-    """For rows ``(epoch_s, *keys, c)``: add ``near``, the sum of ``c`` over ``|d| < within_s``.
+def _near_sums(counts: DataFrame, within_s: int, *keys: str) -> DataFrame:
+    """Per ``(epoch_s, *keys)``: ``c``, the sum in that second, and ``near``, over ``|d| < within_s``.
 
-    An equi-join on ``(*keys, epoch_s)`` against a copy shifted by each ``d``: no band join.
+    Every row goes to the seconds near it and is summed there: no join. Seconds that only have
+    neighbours are included, with a ``c`` of 0.
     """
     w = _check_width(within_s)
-    shifts = F.sequence(F.lit(-(w - 1)), F.lit(w - 1))
-    shifted = counts.select(*keys, "epoch_s", "c", F.explode(shifts).alias("_d")).select(
-        *keys, (F.col("epoch_s") + F.col("_d")).alias("epoch_s"), F.col("c").alias("c_near")
-    ).groupBy("epoch_s", *keys).agg(F.sum("c_near").alias("near"))
-    return counts.join(shifted, ["epoch_s", *keys], "left").withColumn("near", F.coalesce("near", F.lit(0)))
+    sent = counts.select(*keys, "c", "epoch_s", F.explode(F.sequence(F.lit(1 - w), F.lit(w - 1))).alias("_d"))
+    own = F.when(F.col("_d") == 0, F.col("c")).otherwise(0)
+    return sent.groupBy((F.col("epoch_s") + F.col("_d")).alias("epoch_s"), *keys).agg(
+        F.sum(own).alias("c"), F.sum("c").alias("near")
+    )
 
 
-def ordered_pairs_in_band(clicks: DataFrame, within_s: int, same: str | None = None) -> DataFrame:
-    """One row, ``n``: ordered pairs of distinct rows less than ``within_s`` apart.
+def close_pair_total(clicks: DataFrame, within_s: int = 2) -> DataFrame:
+    """One row: ``n_pairs`` (one-way rows) and ``n_directed`` (directed rows), without pairing.
 
-    With ``same`` set, only pairs whose ``same`` column is equal are counted.
+    ``clicks`` holds click rows with a valid time, whatever their id. One-way: of the ordered pairs
+    of integer ids in the band, those with different values split evenly between the two orders.
+    Directed: all ordered pairs but those with equal texts. One pass over the clicks counts all four.
     """
-    keys = (same,) if same else ()
-    counts = _groups(clicks, *keys)
-    near = _window_sums(counts, within_s, *keys)
-    # Each row pairs with every row near it, itself excluded: c * near - c.
-    return near.agg(F.coalesce(F.sum(F.col("c") * F.col("near") - F.col("c")), F.lit(0)).cast("long").alias("n"))
-
+    def kind(name: str, same: Column) -> Column:
+        return F.struct(F.lit(name).alias("kind"), same.alias("same"))
+
+    groups = _groups(clicks, "id").withColumn("id_value", canonical_integer(F.col("id")))
+    integer = F.col("id_value").isNotNull()
+    kinds = F.array(
+        kind("any text", F.lit("")), kind("same text", F.col("id")),
+        F.when(integer, kind("any integer", F.lit(""))), F.when(integer, kind("same integer", F.col("id_value"))),
+    )
+    counted = groups.select("epoch_s", "c", F.explode(F.array_compact(kinds)).alias("k")).select("epoch_s", "c", "k.*")
+    near = _near_sums(counted, within_s, "kind", "same")
 
-def close_pair_total(all_clicks: DataFrame, int_clicks: DataFrame, within_s: int = 2) -> DataFrame:
-    """One row: ``n_pairs`` (one-way rows) and ``n_directed`` (directed rows), without pairing.
+    def ordered_pairs(name: str) -> Column:
+        # Each row pairs with every row near it, itself excluded: c * near - c.
+        return F.coalesce(F.sum(F.when(F.col("kind") == name, F.col("c") * (F.col("near") - 1))), F.lit(0))
 
-    One-way: of the ordered pairs in the band, those with different integer values split evenly
-    between the two orders, so ``n_pairs = (all - same value) / 2``. Directed: ``all - same text``.
-    """
-    t_int = ordered_pairs_in_band(int_clicks, within_s).withColumnRenamed("n", "t_int")
-    e_int = ordered_pairs_in_band(int_clicks, within_s, "id_value").withColumnRenamed("n", "e_int")
-    t_all = ordered_pairs_in_band(all_clicks, within_s).withColumnRenamed("n", "t_all")
-    e_txt = ordered_pairs_in_band(all_clicks, within_s, "id").withColumnRenamed("n", "e_txt")
-    cols = ["t_int", "e_int", "t_all", "e_txt"]
-    stacked = None
-    for df, name in zip((t_int, e_int, t_all, e_txt), cols):
-        part = df.select(*[F.col(name) if c == name else F.lit(None).cast("long").alias(c) for c in cols])
-        stacked = part if stacked is None else stacked.unionByName(part)
-    one = stacked.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in cols])
-    return one.select(
-        ((F.col("t_int") - F.col("e_int")) / 2).cast("long").alias("n_pairs"),
-        (F.col("t_all") - F.col("e_txt")).cast("long").alias("n_directed"),
+    return near.agg(
+        F.shiftright(ordered_pairs("any integer") - ordered_pairs("same integer"), 1).alias("n_pairs"),
+        (ordered_pairs("any text") - ordered_pairs("same text")).alias("n_directed"),
     )
 
 
@@ -146,9 +142,9 @@ def close_pair_counts_per_id(clicks: DataFrame, within_s: int = 2) -> DataFrame:
 
     For the clicks of id x in second s (count c): ``c * (all clicks near s - clicks of x near s)``.
     """
-    per_second = _window_sums(_groups(clicks), within_s).select(
+    per_second = _near_sums(_groups(clicks), within_s).select(
         "epoch_s", F.col("near").alias("near_all"))
-    per_id = _window_sums(_groups(clicks, "id"), within_s, "id").select(
+    per_id = _near_sums(_groups(clicks, "id"), within_s, "id").where(F.col("c") > 0).select(
         "epoch_s", "id", "c", F.col("near").alias("near_same"))
     out = per_id.join(per_second, "epoch_s").groupBy("id").agg(
         F.sum(F.col("c") * (F.col("near_all") - F.col("near_same"))).alias("n_pairs")
@@ -156,13 +152,25 @@ def close_pair_counts_per_id(clicks: DataFrame, within_s: int = 2) -> DataFrame:
     return out.where(F.col("n_pairs") > 0)
 
 
-def pairs_per_second(clicks: DataFrame, within_s: int = 2, hot_bucket_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
-    """Per whole second of the a side, the one-way close pairs it starts: ``epoch_s, n_pairs``."""
-    g = _groups(clicks, "id_value").withColumn("key", integer_order_key(F.col("id_value")))
-    a = g.select(F.col("epoch_s").alias("s_a"), F.col("key").alias("key_a"), F.col("c").alias("c_a"))
-    b = g.select(F.col("epoch_s").alias("s_b"), F.col("key").alias("key_b"), F.col("c").alias("c_b"))
-    j = band_join(a, b, within_s, lambda: F.col("key_a") < F.col("key_b"), hot_bucket_rows=hot_bucket_rows)
-    return j.groupBy(F.col("s_a").alias("epoch_s")).agg(F.sum(F.col("c_a") * F.col("c_b")).alias("n_pairs"))
+def pairs_per_second(clicks: DataFrame, within_s: int = 2) -> DataFrame:
+    """Per whole second of the a side, the one-way close pairs it starts: ``epoch_s, n_pairs``.
+
+    Counted, not paired: an id pairs with all clicks near its second whose id is larger, which is a
+    running sum from the largest id down. The ids of a second are split by size and leading digits,
+    so that a burst of very many ids is sorted in parts, by several tasks.
+    """
+    near = _near_sums(_groups(clicks, "id_value"), within_s, "id_value").withColumn("key", integer_order_key(F.col("id_value")))
+    part = F.struct("key.sign", "key.size", F.substring("key.digits", 1, 2).alias("leading"))
+    before = (Window.unboundedPreceding, -1)
+    larger = F.sum("near").over(Window.partitionBy("epoch_s", "part").orderBy(F.desc("key")).rowsBetween(*before))
+    parts = near.withColumn("part", part).withColumn("larger", F.coalesce(larger, F.lit(0))).groupBy("epoch_s", "part").agg(
+        F.sum(F.col("c") * F.col("larger")).alias("inside"), F.sum("c").alias("c"), F.sum("near").alias("near")
+    )
+    above = F.sum("near").over(Window.partitionBy("epoch_s").orderBy(F.desc("part")).rowsBetween(*before))
+    counted = parts.withColumn("above", F.coalesce(above, F.lit(0))).groupBy("epoch_s").agg(
+        F.sum(F.col("inside") + F.col("c") * F.col("above")).alias("n_pairs")
+    )
+    return counted.where(F.col("n_pairs") > 0)
 
 
 def close_pairs_between(a_clicks: DataFrame, b_clicks: DataFrame, within_s: int = 2,

@@ -80,6 +80,18 @@ def close_pairs_directed_job(spark: SparkSession, input_path: str, output_path:
     _write_quarantine(bad, quarantine_path(output_path))
 
 
+def close_pairs_feed(records: DataFrame, quarantine: str, within_s: int = 2) -> DataFrame:
+    """One-way close pairs of feed records; clicks with a bad time or id go to ``quarantine``.
+
+    ``records`` holds each ``(partition, offset)`` once. The quarantine names the feed partition
+    as its ``path``.
+    """
+    named = records.withColumn("path", F.col("partition").cast("string"))
+    bad = events.quarantine_lines(named).where(F.col("reason").isin(events.REASON_BAD_TIME, events.REASON_BAD_ID))
+    _write_quarantine(bad, quarantine)
+    return pairs.close_pairs(events.join_clicks(records, integer_ids=True), within_s)
+
+
 def sorted_word_counts(lines: DataFrame) -> DataFrame:
     """Word counts with ``pos``, the word's place in UTF-8 byte order."""
     return with_positions(words.word_count(lines), "word").select("pos", "word", "n")

@@ -187,10 +187,7 @@ def close_pair_counts_per_id(spark: SparkSession, folder: str, within_s: int = 2
 
 def close_pair_total(spark: SparkSession, folder: str, within_s: int = 2) -> DataFrame:
     """Total one-way and directed close pairs, counted without producing them."""
-    lines = log_lines(spark, folder)
-    return pairs.close_pair_total(
-        events.join_clicks(lines, integer_ids=False), events.join_clicks(lines, integer_ids=True), within_s
-    )
+    return pairs.close_pair_total(events.join_clicks(log_lines(spark, folder), integer_ids=False), within_s)
 
 
 def busiest_pair_seconds(spark: SparkSession, folder: str, k: int = 20, within_s: int = 2) -> DataFrame:
@@ -269,8 +266,14 @@ def feed_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def close_pairs_feed(spark: SparkSession, folder: str, within_s: int = 2) -> DataFrame:
-    """One-way close pairs over the message feed, each record once."""
-    return pairs.close_pairs(events.join_clicks(feed_records(spark, folder), integer_ids=True), within_s)
+    """One-way close pairs over the message feed, each record once.
+
+    Clicks with a bad time or id are written to a quarantine table in the scratch folder.
+    """
+    from clicktally.plans.jobs import close_pairs_feed as job
+    from clicktally.sources.tables import scratch_dir
+
+    return job(feed_records(spark, folder), scratch_dir(spark, "close-pairs-feed-quarantine"), within_s)
 
 
 def co_click_rings(spark: SparkSession, folder: str, min_pairs: int = 3) -> DataFrame:

@@ -1,10 +1,12 @@
 """Close pairs: golden case, brute-force equality on random inputs, salting, and plan shape."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from clicktally.operators import events, pairs
+from clicktally.plans.jobs import close_pairs_feed
 from tests.conftest import log_table
 
 PAIR_LINES = [
@@ -86,13 +88,31 @@ def test_pairs_match_brute_force(spark, w, hot):
     both = pairs.close_pairs_directed(events.join_clicks(df, False), w, hot_bucket_rows=hot)
     assert sorted(tuple(r) for r in one.collect()) == want_one
     assert sorted(tuple(r) for r in both.collect()) == want_both
-    total = pairs.close_pair_total(events.join_clicks(df, False), events.join_clicks(df, True), w).first()
+    total = pairs.close_pair_total(events.join_clicks(df, False), w).first()
     assert (total.n_pairs, total.n_directed) == (len(want_one), len(want_both))
     per_id = {r.id: r.n_pairs for r in pairs.close_pair_counts_per_id(events.join_clicks(df, False), w).collect()}
     want_per_id = {}
     for _, a, _b in want_both:
         want_per_id[a] = want_per_id.get(a, 0) + 1
     assert per_id == want_per_id
+    started = Counter(s_a for _, id_a, s_a in rows for _, id_b, s_b in rows if abs(s_a - s_b) < w and int(id_a) < int(id_b))
+    per_second = pairs.pairs_per_second(events.join_clicks(df, True), w)
+    assert {r.epoch_s % 60: r.n_pairs for r in per_second.collect()} == started
+
+
+def test_seconds_with_very_many_ids_are_counted_without_pairs(spark):
+    n = 40_000
+    burst = spark.range(n).selectExpr("0L as epoch_s", "cast(id as string) as id_value")
+    assert [tuple(r) for r in pairs.pairs_per_second(burst).collect()] == [(0, n * (n - 1) // 2)]
+
+
+def test_feed_pairs_quarantine_bad_clicks(spark, workdir):
+    values = ["2024-01-01 00:00:00,1,1,1,0,k", "2024-01-01 00:00:01,2,1,1,0,k", "2024-02-30 00:00:00,3,1,1,0,k", "2024-01-01 00:00:01,x,1,1,0,k"]
+    records = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "partition int, offset long, value string")
+    found = close_pairs_feed(records, f"{workdir}/quarantine").collect()
+    assert [(r.id_a, r.id_b) for r in found] == [("1", "2")]
+    bad = spark.read.parquet(f"{workdir}/quarantine").collect()
+    assert {(r.path, r.offset, r.reason) for r in bad} == {("0", 2, "bad_time"), ("0", 3, "bad_id")}
 
 
 def test_band_join_plan_is_an_equi_join(spark):
