@@ -5,22 +5,17 @@
 label. Only ids whose integer value is *even* are used for training; odd ids are held out so the
 score can be checked on ids the model never saw.
 
-**Features** come only from log behaviour, never from the id's text or value, and are all grouped
-aggregations per canonical id:
+**Features** come only from the times between an id's consecutive log rows, never from the id's
+text or value: their median, and the share of gaps of up to a minute.
 
-* volume: rows, clicks, and the click, view and conversion rates;
-* spread: distinct seconds, days and campaigns per row, share of night-time rows;
-* coordination: share of clicks in burst seconds (many distinct ids clicking in the same second),
-  directed close pairs per click, distinct co-click partners and the most pairs with one partner.
-
-The model is Spark ML's gradient-boosted trees over the standardized features; trees are grown
-with distributed histogram aggregation, and scoring is a per-row transform.
+The model is a strongly regularised logistic regression. Features and penalty were chosen by
+cross-validation on even ids, where volume, rates, bursts and co-clicks added nothing to the two.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -29,13 +24,11 @@ from pyspark.sql import functions as F
 from clicktally.functions.eventtime import with_epoch_seconds
 from clicktally.functions.ids import canonical_integer, is_integer_text
 from clicktally.functions.logline import flag_is_set, with_fields
-from clicktally.operators import pairs
 
-FEATURES = [
-    "log_rows", "log_clicks", "click_rate", "view_rate", "convert_rate",
-    "second_spread", "day_spread", "campaign_spread", "night_share",
-    "burst_share", "pairs_per_click", "log_partners", "log_top_partner",
-]
+FEATURES = ["log_gap", "short_gaps"]
+SHORT_GAP_S = 60
+# The gap of an id that is seen in one second only.
+NO_GAP_S = 30 * 86_400
 
 
 def review_labels(reviews: DataFrame) -> DataFrame:
@@ -54,55 +47,29 @@ def is_even_id(id_col) -> F.Column:
     return F.substring(id_col, -1, 1).isin("0", "2", "4", "6", "8")
 
 
-def behaviour_features(lines: DataFrame, within_s: int = 2, burst_ids: int = 5) -> DataFrame:
-    """One row per canonical integer id that clicks, with the columns in :data:`FEATURES`."""
+def behaviour_features(lines: DataFrame) -> DataFrame:
+    """One row per canonical integer id that clicks, with the columns in :data:`FEATURES`.
+
+    Rows are first counted per id and second, so a busy id has at most one row for each second of
+    the log. Rows without a valid time have no gap.
+    """
     rows = with_epoch_seconds(with_fields(lines.select("value"))).where(F.col("n_fields") >= 4)
     rows = rows.where(is_integer_text(F.col("id"))).withColumn("cid", canonical_integer(F.col("id")))
-    clicking = rows.where(flag_is_set(F.col("click"))).select("cid").distinct()
-
-    base = rows.groupBy("cid").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(flag_is_set(F.col("click"))).alias("n_clicks"),
-        F.count_if(flag_is_set(F.col("flag1"))).alias("n_views"),
-        F.count_if(flag_is_set(F.col("flag3"))).alias("n_conv"),
-        F.count_distinct("epoch_s").alias("n_seconds"),
-        F.count_distinct(F.floor(F.col("epoch_s") / 86400)).alias("n_days"),
-        F.count_distinct("group_key").alias("n_campaigns"),
-        F.count_if(F.pmod(F.col("epoch_s"), F.lit(86400)) < 6 * 3600).alias("n_night"),
+    seconds = rows.groupBy("cid", "epoch_s").agg(
+        F.count("epoch_s").alias("c"), F.count_if(flag_is_set(F.col("click"))).alias("n_clicks")
     )
-
-    clicks = rows.where(flag_is_set(F.col("click")) & F.col("epoch_s").isNotNull())
-    per_second = clicks.groupBy("epoch_s").agg(F.count_distinct("cid").alias("ids_in_second"))
-    bursty = clicks.join(per_second, "epoch_s").groupBy("cid").agg(
-        F.count_if(F.col("ids_in_second") >= burst_ids).alias("n_burst_clicks")
+    before = F.lag("epoch_s").over(Window.partitionBy("cid").orderBy("epoch_s"))
+    repeated = F.sum(F.greatest(F.col("c") - 1, F.lit(0)))
+    found = seconds.withColumn("gap", F.col("epoch_s") - before).groupBy("cid").agg(
+        F.sum("n_clicks").alias("n_clicks"),
+        F.percentile_approx("gap", 0.5).alias("gap"),
+        ((repeated + F.count_if(F.col("gap") <= SHORT_GAP_S)) / F.nullif(repeated + F.count("gap"), F.lit(0))).alias("short_gaps"),
     )
-    pair_clicks = clicks.select("epoch_s", F.col("cid").alias("id_value"))
-    directed = pairs.close_pair_counts_per_id(pair_clicks.withColumnRenamed("id_value", "id"), within_s).select(
-        F.col("id").alias("cid"), F.col("n_pairs").alias("n_directed")
-    )
-    co = pairs.co_click_pair_counts(pair_clicks, within_s)
-    both = co.select(F.col("id_low").alias("cid"), "n_pairs").union(co.select(F.col("id_high").alias("cid"), "n_pairs"))
-    partners = both.groupBy("cid").agg(F.count(F.lit(1)).alias("n_partners"), F.max("n_pairs").alias("top_partner"))
-
-    f = clicking.join(base, "cid").join(bursty, "cid", "left").join(directed, "cid", "left").join(partners, "cid", "left")
-    f = f.fillna(0, subset=["n_burst_clicks", "n_directed", "n_partners", "top_partner"])
-    n, c = F.col("n_rows"), F.greatest(F.col("n_clicks"), F.lit(1))
-    return f.select(
+    return found.where(F.col("n_clicks") > 0).select(
         F.col("cid").alias("id"),
-        F.log1p("n_rows").alias("log_rows"),
-        F.log1p("n_clicks").alias("log_clicks"),
-        (F.col("n_clicks") / n).alias("click_rate"),
-        (F.col("n_views") / n).alias("view_rate"),
-        (F.col("n_conv") / n).alias("convert_rate"),
-        (F.col("n_seconds") / n).alias("second_spread"),
-        (F.col("n_days") / n).alias("day_spread"),
-        (F.col("n_campaigns") / n).alias("campaign_spread"),
-        (F.col("n_night") / n).alias("night_share"),
-        (F.col("n_burst_clicks") / c).alias("burst_share"),
-        (F.col("n_directed") / c).alias("pairs_per_click"),
-        F.log1p("n_partners").alias("log_partners"),
-        F.log1p("top_partner").alias("log_top_partner"),
-    ).fillna(0.0)
+        F.log1p(F.coalesce("gap", F.lit(NO_GAP_S))).alias("log_gap"),
+        F.coalesce("short_gaps", F.lit(0.0)).alias("short_gaps"),
+    )
 
 
 def bot_scores(lines: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -113,7 +80,7 @@ def bot_scores(lines: DataFrame, reviews: DataFrame) -> DataFrame:
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=50, maxDepth=3, seed=7),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0),
     ])
     model = pipeline.fit(train)
     scored = model.transform(feats)
