@@ -223,6 +223,11 @@ def _codec(vocabulary: Broadcast) -> ByteBpe:
     return _codecs[key]
 
 
+def _share(spark: SparkSession, vocabulary: str) -> Broadcast:
+    bound_batches(spark)
+    return spark.sparkContext.broadcast(PerfectHash(read_ranks(vocabulary)))
+
+
 def codec_columns(spark: SparkSession, vocabulary: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
     """``(encode, decode)`` column functions for the rank file ``vocabulary``.
 
@@ -230,8 +235,7 @@ def codec_columns(spark: SparkSession, vocabulary: str) -> tuple[Callable[[Colum
     empty text give no ids. ``decode`` turns such ids back into the text's UTF-8 bytes. The
     vocabulary, of fixed size, is read and hashed here and broadcast.
     """
-    bound_batches(spark)
-    shared = spark.sparkContext.broadcast(PerfectHash(read_ranks(vocabulary)))
+    shared = _share(spark, vocabulary)
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
@@ -246,3 +250,23 @@ def codec_columns(spark: SparkSession, vocabulary: str) -> tuple[Callable[[Colum
         return pa.array([codec.decode(np.frombuffer(x.as_py() or b"", "<u4")) for x in ids], pa.binary())
 
     return encode.asNondeterministic(), decode
+
+
+def round_trip_column(spark: SparkSession, vocabulary: str) -> Callable[[Column], Column]:
+    """A column function that encodes text and decodes the ids: a struct ``(ids, decoded)``.
+
+    Both are as :func:`codec_columns` gives them. One Python worker per task does both steps, where
+    two columns would need two workers, each with its own vocabulary.
+    """
+    shared = _share(spark, vocabulary)
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        codec, encoded, decoded = _codec(shared), [], []
+        for _, part in slices(texts):
+            for ids in codec.encode(part):
+                encoded.append(ids.astype("<u4").tobytes())
+                decoded.append(codec.decode(ids))
+        return pa.StructArray.from_arrays([pa.array(encoded, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    return round_trip.asNondeterministic()

@@ -34,13 +34,12 @@ def vocabulary_file(name: str) -> str:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and return size and digests of both."""
     docs = read_table(spark, folder, "documents")
-    encode, decode = bytebpe.codec_columns(spark, vocabulary_file("byte_bpe_50k.tiktoken"))
-    encoded = docs.select("doc_id", encode(F.col("text")).alias("ids"))
-    return encoded.select(
+    round_trip = bytebpe.round_trip_column(spark, vocabulary_file("byte_bpe_50k.tiktoken"))
+    return docs.select("doc_id", round_trip(F.col("text")).alias("f")).select("doc_id", "f.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

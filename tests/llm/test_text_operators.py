@@ -36,11 +36,13 @@ def test_encoding_equals_tiktoken_and_decodes(spark, odd):
     tokens = bytebpe.read_ranks(RANKS)
     own = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
     encode, decode = bytebpe.codec_columns(spark, RANKS)
-    rows = odd.withColumn("got", encode(F.col("text"))).withColumn("back", decode(F.col("got"))).collect()
+    rows = odd.withColumn("got", encode(F.col("text"))).withColumn("back", decode(F.col("got")))
+    rows = rows.withColumn("both", bytebpe.round_trip_column(spark, RANKS)(F.col("text"))).collect()
     assert len(rows) == len(odd_texts())
     for r in rows:
         assert np.frombuffer(r["got"], "<u4").tolist() == own.encode_ordinary(r["text"] or "")
         assert bytes(r["back"]).decode() == (r["text"] or "")
+        assert (r["both"]["ids"], r["both"]["decoded"]) == (r["got"], r["back"])
 
 
 def test_perfect_hash_gives_each_entry_its_own_slot():
