@@ -49,11 +49,13 @@ def leave_out_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts, and decode the ids to make sure that they give the text again."""
-    encode, decode = bytebpe.codec_columns(spark, vocabulary_file("byte_bpe_50k.tiktoken"))
-    encoded = docs.select("doc_id", "lang", "source", "text", encode(F.col("text")).alias("token_ids"))
-    same = decode(F.col("token_ids")) == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    n_tokens = (F.octet_length("token_ids") / 4).cast("long")
-    return encoded.select("doc_id", "lang", "source", n_tokens.alias("n_tokens"), "token_ids", same.alias("decodes"))
+    round_trip = bytebpe.round_trip_column(spark, vocabulary_file("byte_bpe_50k.tiktoken"))
+    encoded = docs.select("doc_id", "lang", "source", "text", round_trip(F.col("text")).alias("f"))
+    same = F.col("f.decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    n_tokens = (F.octet_length("f.ids") / 4).cast("long")
+    return encoded.select(
+        "doc_id", "lang", "source", n_tokens.alias("n_tokens"), F.col("f.ids").alias("token_ids"), same.alias("decodes")
+    )
 
 
 STAGES = [
