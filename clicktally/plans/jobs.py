@@ -104,20 +104,22 @@ def sorted_flag_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def sorted_word_report_job(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """One report file of ``word TAB n`` lines in byte order of the word."""
+def sorted_word_report_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """One report file of ``word TAB n`` lines in byte order of the word; returns the rows with ``pos``."""
     _refuse_existing(spark, output_path)
     counts = sorted_word_counts(read_lines(spark, input_path))
     write_ordered_report(counts, output_path, tab_line(F.col("word"), F.col("n").cast("string")), "pos")
+    return counts
 
 
-def sorted_flag_report_job(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """One report file of ``key,n1,n2,n3 TAB`` lines in byte order of the key."""
+def sorted_flag_report_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """One report file of ``key,n1,n2,n3 TAB`` lines in byte order of the key; returns the rows with ``pos``."""
     _refuse_existing(spark, output_path)
     counts = sorted_flag_counts(read_lines(spark, input_path))
     write_ordered_report(
         counts, output_path, tab_line(comma_join("group_key", "n_flag1", "n_click", "n_flag3"), None), "pos"
     )
+    return counts
 
 
 def write_event_log_text(parsed: DataFrame, output_path: str) -> None:

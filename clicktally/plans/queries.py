@@ -197,21 +197,7 @@ def busiest_pair_seconds(spark: SparkSession, folder: str, k: int = 20, within_s
     return ranked.select(F.col("rank").cast("int"), F.timestamp_seconds("epoch_s").alias("second"), "n_pairs")
 
 
-# ---- ordered reports, round trip, ingest ---------------------------------------------------------
-
-def sorted_word_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Word counts with each word's 1-based position in UTF-8 byte order."""
-    from clicktally.plans.jobs import sorted_word_counts
-
-    return sorted_word_counts(corpus(spark, folder))
-
-
-def sorted_flag_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-key flag counts with each key's 1-based position in UTF-8 byte order."""
-    from clicktally.plans.jobs import sorted_flag_counts
-
-    return sorted_flag_counts(log_lines(spark, folder))
-
+# ---- round trip and ingest -----------------------------------------------------------------------
 
 def event_log_text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Log lines with six or more fields, written as comma-separated text and read back."""

@@ -27,8 +27,8 @@ def write_report(df: DataFrame, path: str, line: Column) -> None:
 def write_ordered_report(df: DataFrame, path: str, line: Column, order: str | Column) -> None:
     """Write one report file whose lines follow ``order``.
 
-    The sort is distributed (range partitioning); only the final write runs in one task, which
-    streams the sorted partitions in order.
+    Rows are dealt out by ranges of ``order``. One task writes the file: it takes range after range,
+    and sorts each by itself, so it never holds more than one range.
     """
     df.orderBy(order).select(line.alias("value")).coalesce(1).write.mode("errorifexists").text(path)
 
