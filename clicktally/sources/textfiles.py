@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clicktally.sources import fs
+
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(path, offset, value, file_mtime)`` for every line of the text files under ``path``."""
@@ -50,11 +52,13 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str, fmt: str = "auto") -> DataFrame:
     """Lines with ``path``, ``offset`` and ``value`` from a line table or from raw text files.
 
-    ``fmt`` is ``"parquet"`` for a line table, ``"text"`` for raw files, or ``"auto"``, which
-    takes paths ending in ``.parquet`` as line tables and anything else as text.
+    ``fmt`` is ``"parquet"`` for a line table, ``"text"`` for raw files, or ``"auto"``, which takes
+    a path as a line table if it, or a file directly in it, ends in ``.parquet``. A table in
+    partition folders needs ``"parquet"``.
     """
     if fmt == "auto":
-        fmt = "parquet" if path.rstrip("/").endswith(".parquet") else "text"
+        names = [path.rstrip("/"), *fs.child_names(spark, path)]
+        fmt = "parquet" if any(name.endswith(".parquet") for name in names) else "text"
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "text":

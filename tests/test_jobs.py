@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktally.plans import ingest, jobs
-from clicktally.sources.textfiles import read_text_lines
+from clicktally.sources.textfiles import read_lines, read_text_lines
 from tests.conftest import log_table
 
 
@@ -42,6 +42,14 @@ def test_text_lines_have_exact_byte_offsets(spark, workdir):
     assert rows == want
 
 
+def test_a_line_table_is_known_by_its_files(spark, workdir):
+    table = os.path.join(workdir, "landing")
+    log_table(spark, ["one", "two"]).write.parquet(table)
+    _write(workdir, "raw/a.log", "one\ntwo\n")
+    for path in (table, os.path.join(workdir, "raw")):
+        assert sorted((r.offset, r.value) for r in read_lines(spark, path).collect()) == [(0, "one"), (4, "two")]
+
+
 def test_flag_count_job_report_quarantine_and_refusal(spark, workdir):
     _write(workdir, "in/h/d.log", "2024-01-01 00:00:00,1,1,0,0,a\r\n2024-01-01 00:00:01,2,1,1,1,a\nshort,line\n\n")
     out = os.path.join(workdir, "report")
