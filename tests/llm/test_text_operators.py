@@ -183,6 +183,19 @@ def test_base_scores_and_smoothed_scores(spark, monkeypatch, resolution):
     assert known["score"] > known["base_score"] * (0.5 if resolution > 55 else 1.2)
 
 
+def test_rare_pairs_count_whatever_the_number_of_tokens(spark, monkeypatch):
+    monkeypatch.setattr(ngrammodel, "RESOLUTION", 50)
+    monkeypatch.setattr(ngrammodel, "PART_TOKENS", 100)
+    monkeypatch.setattr(ngrammodel, "BLOCK_BYTES", 500)
+    rare = [f"a{i} b{i}" for i in range(300)]
+    model = ngrammodel.train(spark.createDataFrame([(t,) for t in [*rare, *["c d"] * 2000]], "text string"))
+    assert len(model.filter.blocks) > 1
+    asked = [*rare, *(f"a{i} b{i + 1}" for i in range(299))]
+    got = ngrammodel.score(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model)
+    scores = [r["score"] for r in got.orderBy("doc_id").collect()]
+    assert np.median(scores[:300]) > np.median(scores[300:]) + 1
+
+
 def test_empty_tables(spark, workdir):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert ngrammodel.score(none, ngrammodel.train(none)).count() == 0
