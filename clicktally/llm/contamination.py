@@ -101,12 +101,13 @@ class ItemIndex:
             return
         words, ends = to_words(texts)
         guesses: dict[tuple[int, int], set[int]] = {}
-        hits = [(at + 1 - end, n) for at, owners in self.automaton.iter(words) for n, end in owners]
+        hits = [(at, at + 1 - end, n) for at, owners in self.automaton.iter(words) for n, end in owners]
         if not hits:
             return
-        owner = np.searchsorted(ends, np.array([at for at, _ in hits]).clip(0))
-        for (at, n), text in zip(hits, owner.tolist(), strict=True):
-            guesses.setdefault((text, n), set()).add(at)
+        # The piece tells the text; an item that lost its beginning would start before the text.
+        owner = np.searchsorted(ends, np.array([at for at, _, _ in hits]))
+        for (_, start, n), text in zip(hits, owner.tolist(), strict=True):
+            guesses.setdefault((text, n), set()).add(start)
         for (text, n), starts in guesses.items():
             item_id, item = self.items[n]
             budget = self.budget(item)

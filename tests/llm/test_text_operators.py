@@ -114,6 +114,13 @@ def test_items_are_found_within_their_budget(spark):
     assert got[3][0] == 7 and 0 < got[3][1] <= budget - 1
 
 
+def test_items_without_their_beginning_are_found_in_every_text():
+    item = "which of these rivers flows through the largest number of countries on its way to the sea"
+    index = contamination.ItemIndex([(7, item)])
+    texts = [item[2:], "some other text", item[2:] + " and more", item[:-2], item[1:]]
+    assert [(text, edits) for text, _, edits, _ in index.search(texts)] == [(0, 2), (2, 2), (3, 2), (4, 1)]
+
+
 def test_edit_distance_to_the_closest_part():
     rng = random.Random(3)
 
