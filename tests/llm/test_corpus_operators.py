@@ -133,6 +133,23 @@ def test_passages_across_documents(spark, corpus):
         assert r["similarity"] >= passages.SIMILARITY and shared
 
 
+def test_short_passages_with_an_edit_are_found(spark):
+    rng = random.Random(8)
+    rows, close = [], set()
+    for i in range(150):
+        shared = prose(rng, rng.randint(50, 60), 10**6).split(" ")
+        changed = [*shared[:25], "changed", *shared[26:]]
+        texts = [" ".join([prose(rng, 40, 10**6), *words, prose(rng, 40, 10**6)]) for words in (shared, changed)]
+        rows += [(2 * i, texts[0]), (2 * i + 1, texts[1])]
+        hashes, bounds = passages.shingles(texts)
+        a, b = ([set(h[k : k + 46].tolist()) for k in range(len(h) - 45)] for h in (hashes[: bounds[1]], hashes[bounds[1] :]))
+        if any(len(x & y) >= passages.SIMILARITY * len(x | y) for x in a for y in b):
+            close.add(2 * i + 1)
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(close) == 150 and {r["doc_id"] for r in got} <= close
+    assert len({r["doc_id"] for r in got}) >= 0.9 * len(close)
+
+
 def bm25(rows, query, k):
     docs = {i: Counter((t or "").lower().split()) for i, t in rows}
     mean = sum(sum(c.values()) for c in docs.values()) / len(docs)
