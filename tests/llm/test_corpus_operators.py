@@ -150,6 +150,15 @@ def test_short_passages_with_an_edit_are_found(spark):
     assert len({r["doc_id"] for r in got}) >= 0.9 * len(close)
 
 
+def test_every_copy_of_a_passage_in_a_text_is_found(spark):
+    rng = random.Random(10)
+    shared, parts = prose(rng, 70), [prose(rng, 60) for _ in range(5)]
+    rows = [(1, f"{parts[0]} {shared} {parts[1]}"), (2, f"{parts[2]} {shared} {parts[3]} {shared} {parts[4]}")]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for start in (60, 190):
+        assert any(r["start_word"] <= start + 10 and r["end_word"] >= start + 60 and r["end_word"] <= start + 80 for r in got)
+
+
 def bm25(rows, query, k):
     docs = {i: Counter((t or "").lower().split()) for i, t in rows}
     mean = sum(sum(c.values()) for c in docs.values()) / len(docs)
