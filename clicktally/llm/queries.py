@@ -18,6 +18,7 @@ from clicktally.llm import (
     simhash,
     suffixdedup,
     tokenfiles,
+    vectorcodes,
 )
 from clicktally.sources.tables import read_table, scratch_dir
 
@@ -133,3 +134,16 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and rounding error of every embedding, and the error summed over each label."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    codes, books = vectorcodes.encode(vectors, "vec_id")
+    path = scratch_dir(spark, "vector-codes")
+    codes.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error").write.parquet(path)
+    found = spark.read.schema("vec_id long, label int, code string, error long").parquet(path)
+    labels = found.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return found.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256")
+    )
