@@ -14,6 +14,7 @@ from clicktally.llm import (
     licenses,
     ngrammodel,
     passages,
+    phrases,
     search,
     simhash,
     suffixdedup,
@@ -147,3 +148,8 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     return found.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
         "vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256")
     )
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 set phrases of each language that their parts explain least."""
+    return phrases.set_phrases(read_table(spark, folder, "documents"))
