@@ -123,3 +123,21 @@ def flag_counts_distinct_lines(lines: DataFrame) -> DataFrame:
 
     texts = lines.select(line_text(F.col("value")).alias("value")).distinct()
     return flag_counts(texts, strip_cr=False)
+
+
+def flag_count_subtotals(lines: DataFrame) -> DataFrame:
+    """Rows and flag counts for every combination of day, host and group key, with all subtotals.
+
+    Columns that a subtotal sums over are null; the grand total has three. The host is the part of
+    ``path`` between its first two slashes. Rows are counted at the finest level first, so that the
+    subtotals are sums of these counts.
+    """
+    rows = with_epoch_seconds(full_rows(lines)).where(F.col("epoch_s").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.col("epoch_s") / 86400).cast("int")).alias("day")
+    steps = F.split("path", "/", 3)
+    host = F.when(F.size(steps) > 2, F.get(steps, F.lit(1))).otherwise("").alias("host")
+    finest = rows.groupBy(day, host, "group_key").agg(F.count(F.lit(1)).alias("n_rows"), *flag_count_columns())
+    counts = ["n_rows", *[f"n_{f}" for f in FLAG_FIELDS]]
+    subtotals = finest.cube("day", "host", "group_key").agg(*[F.sum(c).alias(c) for c in counts])
+    # Without any row there is no grand total either.
+    return subtotals.where(F.col("n_rows") > 0)

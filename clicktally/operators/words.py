@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktally.functions.logline import line_text
+from clicktally.functions.logline import line_text, materialize
 from clicktally.functions.tokens import is_blank_line, token_array
 from clicktally.operators.flags import ranked_top
 
@@ -120,3 +120,31 @@ def duplicate_corpus_files(lines: DataFrame) -> DataFrame:
         F.min("path").alias("group_first"), F.count(F.lit(1)).alias("n_files")
     ).where(F.col("n_files") >= 2)
     return per_file.join(groups, fp).select("path", "group_first", "n_files")
+
+
+def word_collocations(lines: DataFrame, min_n: int = 5) -> DataFrame:
+    """Neighbouring words that stand together more often than their own frequencies suggest.
+
+    ``lift`` is the count of the pair times that of all pairs, over the product of the pairs that begin
+    with the first word and those that end with the second. Pairs lie within one line, occur ``min_n``
+    times at least, and have a lift above 1.
+    """
+    if isinstance(min_n, bool) or not isinstance(min_n, int) or min_n < 1:
+        raise ValueError("min_n must be a positive integer")
+    tokens = materialize(lines.select("value"), words=token_array(F.col("value"))).select("words")
+    behind = F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0)))
+    pairs = tokens.where(F.size("words") > 1).select(
+        F.explode(F.arrays_zip(F.col("words").alias("word_a"), behind.alias("word_b"))).alias("p")
+    ).select("p.*").where(F.col("word_b").isNotNull())
+    # How often a word is first and second in a pair follows from its place in the line: no pair is needed.
+    placed = tokens.select(F.size("words").alias("size"), F.posexplode("words").alias("pos", "word")).where("size > 1")
+    ends = placed.groupBy("word").agg(
+        F.count_if(F.col("pos") < F.col("size") - 1).alias("n_a"), F.count_if(F.col("pos") > 0).alias("n_b")
+    )
+    total = F.broadcast(ends.agg(F.sum("n_a").alias("n_all")))
+    often = pairs.groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_n)
+    found = often.join(ends.select(F.col("word").alias("word_a"), "n_a"), "word_a")
+    found = found.join(ends.select(F.col("word").alias("word_b"), "n_b"), "word_b").join(total)
+    exact = lambda a, b: F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
+    together, alone = exact("n", "n_all"), exact("n_a", "n_b")
+    return found.where(together > alone).select("word_a", "word_b", "n", (together.cast("double") / alone.cast("double")).alias("lift"))

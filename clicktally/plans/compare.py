@@ -18,6 +18,10 @@ def _norm(v, digits: int):
         return v.isoformat()
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
+    if isinstance(v, dict):
+        v = tuple(v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
     return v
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.operators import events, flags, pairs, words
+from clicktally.operators import events, flags, journeys, pairs, suspects, words
 from clicktally.sources.tables import read_table
 
 
@@ -116,6 +116,23 @@ def flag_counts_distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
     return flags.flag_counts_distinct_lines(log_lines(spark, folder))
 
 
+def flag_count_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and flag counts by day, host and group key, with every subtotal and the grand total."""
+    return flags.flag_count_subtotals(log_lines(spark, folder))
+
+
+# ---- what users did over time --------------------------------------------------------------------
+
+def conversion_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversion with the same user's latest click."""
+    return journeys.conversion_attribution(log_lines(spark, folder))
+
+
+def activity_sessions(spark: SparkSession, folder: str, gap_s: int = 1800) -> DataFrame:
+    """Per id text, its sessions of activity without a gap of more than ``gap_s`` seconds."""
+    return journeys.activity_sessions(log_lines(spark, folder), gap_s)
+
+
 # ---- corpus -------------------------------------------------------------------------------------
 
 def tokenize_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,6 +180,11 @@ def duplicate_corpus_files(spark: SparkSession, folder: str) -> DataFrame:
     return words.duplicate_corpus_files(corpus(spark, folder))
 
 
+def word_collocations(spark: SparkSession, folder: str, min_n: int = 5) -> DataFrame:
+    """Word pairs that are neighbours more often than their own frequencies suggest."""
+    return words.word_collocations(corpus(spark, folder), min_n)
+
+
 # ---- close-click pairs --------------------------------------------------------------------------
 
 def close_pairs(spark: SparkSession, folder: str, within_s: int = 2) -> DataFrame:
@@ -276,6 +298,17 @@ def co_click_rank(spark: SparkSession, folder: str, min_pairs: int = 3) -> DataF
     return graph.co_click_rank(co_click_pair_counts(spark, folder), min_pairs)
 
 
+def ring_activity_report(spark: SparkSession, folder: str, min_pairs: int = 3) -> DataFrame:
+    """Per ring of ids that click together: its clicks per day and the group keys that members share."""
+    return suspects.ring_activity(log_lines(spark, folder), co_click_rings(spark, folder, min_pairs))
+
+
+def suspect_click_report(spark: SparkSession, folder: str, min_pairs: int = 3) -> DataFrame:
+    """Per group key: clicks by ids reviewed as bots, by ids in rings, and by all others."""
+    reviews = read_table(spark, folder, "id_reviews")
+    return suspects.suspect_clicks(log_lines(spark, folder), reviews, co_click_rings(spark, folder, min_pairs))
+
+
 def bot_score_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score of each clicking integer id being automated, learned from reviews of even ids."""
     from clicktally.operators import model

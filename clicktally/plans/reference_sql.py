@@ -3,7 +3,7 @@
 Each ``sql/<name>.sql`` is an independent, literal statement of a query's rules - brute-force
 joins included - over tables registered under their own names (``activity_lines``,
 ``corpus_lines``). Tests run it on small tables and compare its rows with the Spark query's.
-A first line ``-- uses: <prelude>`` prepends a shared CTE file from the same folder.
+A first line ``-- uses: <preludes>`` prepends shared CTE files from the same folder.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ def available() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """The full SQL text for ``name``, with its prelude CTEs prepended."""
+    """The full SQL text for ``name``, with its preludes' CTEs prepended."""
     body = (SQL_DIR / f"{name}.sql").read_text()
     first = body.splitlines()[0] if body else ""
     if first.startswith("-- uses:"):
-        prelude = (SQL_DIR / f"{first.split(':', 1)[1].strip()}.sql").read_text()
-        body = prelude.rstrip() + "\n" + "\n".join(body.splitlines()[1:])
+        preludes = [(SQL_DIR / f"{used}.sql").read_text().rstrip() for used in first.split(":", 1)[1].split()]
+        body = "\n".join([*preludes, *body.splitlines()[1:]])
     return body
