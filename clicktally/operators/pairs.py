@@ -188,3 +188,18 @@ def close_pairs_between(a_clicks: DataFrame, b_clicks: DataFrame, within_s: int
                   integer_order_key(F.col("id")).alias("key_b"), F.col("c").alias("c_b"))
     j = band_join(a, b, within_s, lambda: F.col("key_a") < F.col("key_b"), hot_bucket_rows=hot_bucket_rows)
     return _expand(j, "c_a", "c_b", "ts_a", "id_a", "id_b")
+
+
+def landed_pairs(a: DataFrame, b: DataFrame, within_s: int = 2, hot_bucket_rows: int | None = HOT_BUCKET_ROWS) -> DataFrame:
+    """One-way close pairs of clicks in ``a`` with clicks in ``b``, and when the later one landed.
+
+    Both hold counted clicks: ``epoch_s, ts, id, landed`` and their number ``c``.
+    """
+    key = integer_order_key(F.col("id"))
+    left = a.select(F.col("epoch_s").alias("s_a"), F.col("ts").alias("ts_a"), F.col("id").alias("id_a"),
+                    key.alias("key_a"), F.col("landed").alias("landed_a"), F.col("c").alias("c_a"))
+    right = b.groupBy("epoch_s", "id", "landed").agg(F.sum("c").alias("c_b")).select(
+        F.col("epoch_s").alias("s_b"), F.col("id").alias("id_b"), key.alias("key_b"), F.col("landed").alias("landed_b"), "c_b")
+    near = band_join(left, right, within_s, lambda: F.col("key_a") < F.col("key_b"), hot_bucket_rows=hot_bucket_rows)
+    near = near.withColumn("found_at", F.greatest("landed_a", "landed_b"))
+    return _expand(near, "c_a", "c_b", "ts_a", "id_a", "id_b", "found_at")

@@ -6,6 +6,7 @@
 * Heavy words come from Spark's frequent-items sketch (``approx_top_k``), which holds a bounded
   number of counters per task. Its ``2 / phi`` best words are then counted exactly in a second pass,
   with a broadcast of just these words.
+* Overlaps of audiences come from theta sketches, which can be intersected and subtracted.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from clicktally.operators.words import words
 
 DISTINCT_WORDS_RSD = 0.005
 DISTINCT_IDS_LOG2_SIZE = 14  # standard error 0.8 %; small sets are counted exactly
+AUDIENCE_LOG2_SIZE = 14  # standard error of an overlap: 0.8 % of the two audiences together
+AUDIENCE_BLOCKS = 16
 
 
 def approx_distinct_words(lines: DataFrame, rsd: float = DISTINCT_WORDS_RSD) -> DataFrame:
@@ -49,3 +52,28 @@ def approx_heavy_words(lines: DataFrame, phi: float = 0.001) -> DataFrame:
     total = toks.select(F.count(F.lit(1))).scalar()
     exact = toks.join(F.broadcast(candidates), "word").groupBy("word").agg(F.count(F.lit(1)).alias("n_est"))
     return exact.where(F.col("n_est") >= F.lit(phi) * total).select("word", "n_est")
+
+
+def key_audience_overlap(full_rows: DataFrame, min_rows: int = 50, log2_size: int = AUDIENCE_LOG2_SIZE) -> DataFrame:
+    """For every two group keys with ``min_rows`` rows or more, the ids in both audiences and in only one.
+
+    An audience is a theta sketch of bounded size; intersections and differences are taken of sketches, so
+    ids are read once. Keys are dealt to blocks, and each two blocks are compared by a task of their own.
+    """
+    ids = F.when(F.col("id") != "", F.col("id"))
+    keys = full_rows.groupBy("group_key").agg(F.count(F.lit(1)).alias("n"), F.theta_sketch_agg(ids, log2_size).alias("ids"))
+    block = F.pmod(F.xxhash64("group_key"), F.lit(AUDIENCE_BLOCKS)).cast("int")
+    keys = keys.where(F.col("n") >= min_rows).select("group_key", "ids", block.alias("block"))
+    others = F.transform(F.sequence(F.lit(0), F.lit(AUDIENCE_BLOCKS - 1)), lambda x: F.struct(F.least("block", x).alias("low"), F.greatest("block", x).alias("high")))
+    dealt = keys.checkpoint().select("group_key", "ids", "block", F.explode(others).alias("cell"))
+    a, b = dealt.alias("a"), dealt.alias("b")
+    # Keys of one block also meet in the cells of that block with others; only its own cell counts.
+    once = (F.col("a.block") != F.col("b.block")) | (F.col("a.cell.low") == F.col("a.cell.high"))
+    pairs = a.join(b, (F.col("a.cell") == F.col("b.cell")) & (F.col("a.group_key") < F.col("b.group_key")) & once)
+    size = lambda sketch, name: F.theta_sketch_estimate(sketch).cast("double").alias(name)
+    return pairs.select(
+        F.col("a.group_key").alias("key_a"), F.col("b.group_key").alias("key_b"),
+        size(F.theta_intersection("a.ids", "b.ids"), "n_both_est"),
+        size(F.theta_difference("a.ids", "b.ids"), "n_a_only_est"),
+        size(F.theta_difference("b.ids", "a.ids"), "n_b_only_est"),
+    )

@@ -29,7 +29,7 @@ from clicktally.sources import fs
 EVENT_KEY = ["path", "offset"]
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, table_path: str, key: list[str]) -> None:
+def append_new(spark: SparkSession, rows: DataFrame, table_path: str, key: list[str]) -> None:
     rows = rows.dropDuplicates(key)
     if fs.exists(spark, table_path):
         # The schema is given: a first write that was stopped leaves a folder without any file to infer it from.
@@ -48,9 +48,9 @@ def log_ingest_job(spark: SparkSession, input_path: str, table_path: str, quaran
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, table_path: str, quarantine_table: str | None = None) -> None:
     """Append the typed events of ``lines`` not yet in the table, and quarantine short lines."""
-    _append_new(spark, events.event_table(lines), table_path, EVENT_KEY)
+    append_new(spark, events.event_table(lines), table_path, EVENT_KEY)
     short = events.quarantine_lines(lines).where(F.col("reason") == events.REASON_SHORT)
-    _append_new(spark, short, quarantine_table or table_path.rstrip("/") + "_quarantine", ["path", "offset", "reason"])
+    append_new(spark, short, quarantine_table or table_path.rstrip("/") + "_quarantine", ["path", "offset", "reason"])
 
 
 def read_event_table(spark: SparkSession, table_path: str) -> DataFrame:
@@ -125,7 +125,7 @@ def merge_flag_counts(spark: SparkSession, state_path: str, batch_lines: DataFra
     """
     if quarantine_table:
         short = events.quarantine_lines(batch_lines).where(F.col("reason") == events.REASON_SHORT)
-        _append_new(spark, short, quarantine_table, ["path", "offset", "reason"])
+        append_new(spark, short, quarantine_table, ["path", "offset", "reason"])
     return _merge(spark, state_path, batch_lines.select("path", "offset", "value"), flags.flag_counts, "group_key", FLAG_COLS)
 
 

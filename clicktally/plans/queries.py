@@ -7,11 +7,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.operators import events, flags, journeys, pairs, suspects, words
-from clicktally.sources.tables import read_table
+from clicktally.operators import events, flags, gaps, journeys, pairs, suspects, words
+from clicktally.sources.tables import read_table, scratch_dir
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +226,6 @@ def busiest_pair_seconds(spark: SparkSession, folder: str, k: int = 20, within_s
 def event_log_text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Log lines with six or more fields, written as comma-separated text and read back."""
     from clicktally.plans.jobs import event_log_text_roundtrip as roundtrip
-    from clicktally.sources.tables import scratch_dir
 
     return roundtrip(spark, log_lines(spark, folder), scratch_dir(spark, "event-log-text"))
 
@@ -232,7 +233,6 @@ def event_log_text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The typed event table loaded from the log lines, one row per line position."""
     from clicktally.plans.ingest import ingest_lines, read_event_table
-    from clicktally.sources.tables import scratch_dir
 
     table = scratch_dir(spark, "events")
     ingest_lines(spark, log_lines(spark, folder), table)
@@ -262,6 +262,20 @@ def approx_distinct_ids_per_key(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_distinct_ids_per_key(flags.full_rows(log_lines(spark, folder)))
 
 
+def key_audience_overlap(spark: SparkSession, folder: str, min_rows: int = 50) -> DataFrame:
+    """For every two group keys, the estimated ids that both reach, and that only one of them does."""
+    from clicktally.operators import sketches
+
+    return sketches.key_audience_overlap(flags.full_rows(log_lines(spark, folder)), min_rows)
+
+
+def click_gap_quantiles(spark: SparkSession, folder: str, from_day: date | None = None, to_day: date | None = None) -> DataFrame:
+    """Quantiles of the seconds between a group key's clicks, from stored daily summaries."""
+    table = scratch_dir(spark, "click-gaps")
+    gaps.store_click_gaps(log_lines(spark, folder), table)
+    return gaps.click_gap_quantiles(spark, table, from_day, to_day)
+
+
 def approx_close_pair_count(spark: SparkSession, folder: str, within_s: int = 2) -> DataFrame:
     """The one-way close pair count, from per-second counts, without producing pairs."""
     total = close_pair_total(spark, folder, within_s)
@@ -279,7 +293,6 @@ def close_pairs_feed(spark: SparkSession, folder: str, within_s: int = 2) -> Dat
     Clicks with a bad time or id are written to a quarantine table in the scratch folder.
     """
     from clicktally.plans.jobs import close_pairs_feed as job
-    from clicktally.sources.tables import scratch_dir
 
     return job(feed_records(spark, folder), scratch_dir(spark, "close-pairs-feed-quarantine"), within_s)
 
