@@ -30,6 +30,7 @@ from clicktally.llm.textarrays import bound_batches, code_points, slices, span_h
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 REMEMBERED = 300_000
+LONG_PRE_TOKEN = 32
 
 
 @functools.cache
@@ -78,6 +79,18 @@ def pre_token_starts(points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start[:n])
 
 
+def _pre_token_keys(joined: str, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit key for every pre-token.
+
+    Sums of powers are fast, but there are different long texts of few letters with equal sums. Long
+    pre-tokens are rare, and get the hash of their bytes.
+    """
+    keys = span_hashes(points, starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG_PRE_TOKEN).tolist():
+        keys[i] = xxhash.xxh3_64_intdigest(joined[starts[i] : ends[i]].encode("utf-8", "surrogatepass"))
+    return keys
+
+
 def encode_slice(texts: list[str], encode_new: Callable[[list[str]], list], known: dict[int, bytes]) -> list[np.ndarray]:
     """The ids of every text. ``encode_new`` encodes distinct pre-tokens; ``known`` remembers them."""
     joined, points, bounds = code_points(texts)
@@ -85,7 +98,7 @@ def encode_slice(texts: list[str], encode_new: Callable[[list[str]], list], know
     if not len(starts):
         return [np.zeros(0, np.uint32) for _ in texts]
     ends = np.append(starts[1:], len(points))
-    codes, distinct = pd.factorize(span_hashes(points, starts, ends))
+    codes, distinct = pd.factorize(_pre_token_keys(joined, points, starts, ends))
     keys = distinct.tolist()
     if len(known) > REMEMBERED:
         known.clear()

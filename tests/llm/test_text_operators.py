@@ -23,7 +23,9 @@ def odd_texts():
     rng = random.Random(4)
     parts = ["'", "s", "t", "re", "ve", "ll", "d", " ", "  ", "\n", "\t", "a", "É", "1", "²", " ", "!", "😀", "'s", "word", "\u0085"]
     made = ["".join(rng.choices(parts, k=rng.randint(0, 15))) for _ in range(1500)]
-    return [None, "", " ", "one two  three\n", "x" * 3000, "long " * 5000, "<|endoftext|>", *made, "one two  three\n"]
+    # Long words of two letters whose weighted letter sums are equal for many weights.
+    swapped = ["".join("ab"[(i.bit_count() + first) % 2] for i in range(1024)) for first in (0, 1)]
+    return [*swapped, None, "", " ", "one two  three\n", "x" * 3000, "long " * 5000, "<|endoftext|>", *made, "one two  three\n"]
 
 
 @pytest.fixture(scope="module")
