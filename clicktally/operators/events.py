@@ -69,8 +69,8 @@ def join_clicks(lines: DataFrame, integer_ids: bool) -> DataFrame:
     return clicks
 
 
-def quarantine_lines(lines: DataFrame) -> DataFrame:
-    """Every line some job must reject, once per reason: ``path, offset, value, reason``.
+def quarantine_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """Every line some job must reject, once per reason: ``path, offset, value, reason`` (and ``keep``).
 
     ``short``: fewer than six fields. ``bad_time``: a click row without a valid time.
     ``bad_id``: a click row with a valid time whose id is not an integer. A line can carry
@@ -85,7 +85,7 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
         F.when(click & epoch.isNotNull() & ~is_integer_text(F.col("id")), F.lit(REASON_BAD_ID)),
     )
     return parsed.select(
-        "path", "offset", "value", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason")
+        "path", "offset", "value", *keep, F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason")
     )
 
 
@@ -156,3 +156,10 @@ def event_table(lines: DataFrame, key_cols=("path", "offset")) -> DataFrame:
         "group_key",
         "n_fields",
     )
+
+
+def quarantine_trend(lines: DataFrame) -> DataFrame:
+    """Per UTC day on which a line landed and reason, the lines that :func:`quarantine_lines` reports."""
+    landed = lines.select("path", "offset", "value", F.floor(F.unix_micros("file_mtime") / 86_400_000_000).cast("int").alias("day"))
+    rejected = quarantine_lines(landed, "day").groupBy("day", "reason").agg(F.count(F.lit(1)).alias("n_lines"))
+    return rejected.select(F.date_from_unix_date("day").alias("day"), "reason", "n_lines")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clicktally.functions.eventtime import with_epoch_seconds
 from clicktally.functions.logline import flag_is_set
+from clicktally.operators.events import click_rows
 from clicktally.operators.flags import full_rows
 
 DAY_S = 86_400
@@ -72,3 +73,20 @@ def activity_sessions(lines: DataFrame, gap_s: int = 1800) -> DataFrame:
     return pieces(within_days, ["id"], "start_s", "end_s").select(
         "id", F.timestamp_seconds("start_s").alias("session_start"), F.timestamp_seconds("end_s").alias("session_end"), "n_rows", *counts
     )
+
+
+def click_retention(lines: DataFrame) -> DataFrame:
+    """Per week of first clicks and each later week, how many of those ids click again.
+
+    Weeks start on Monday, 00:00 UTC. An id is one row per week from the start, so busy ids weigh no more.
+    """
+    clicks = with_epoch_seconds(click_rows(lines)).where(F.col("epoch_s").isNotNull())
+    # 1970-01-05 was a Monday.
+    weeks = clicks.select("id", F.floor((F.col("epoch_s") - 4 * DAY_S) / (7 * DAY_S)).alias("week")).distinct()
+    cohorts = weeks.withColumn("cohort", F.min("week").over(Window.partitionBy("id")))
+    active = cohorts.groupBy("cohort", "week").agg(F.count(F.lit(1)).alias("n_active"))
+    size = F.first("n_active").over(Window.partitionBy("cohort").orderBy("week").rowsBetween(*_UP_TO_NOW))
+    return active.select(
+        F.date_from_unix_date((F.col("cohort") * 7 + 4).cast("int")).alias("cohort_week"),
+        (F.col("week") - F.col("cohort")).cast("int").alias("weeks_later"), size.alias("n_cohort"), "n_active",
+    )

@@ -203,3 +203,24 @@ def landed_pairs(a: DataFrame, b: DataFrame, within_s: int = 2, hot_bucket_rows:
     near = band_join(left, right, within_s, lambda: F.col("key_a") < F.col("key_b"), hot_bucket_rows=hot_bucket_rows)
     near = near.withColumn("found_at", F.greatest("landed_a", "landed_b"))
     return _expand(near, "c_a", "c_b", "ts_a", "id_a", "id_b", "found_at")
+
+
+def close_pair_width_profile(clicks: DataFrame, widths: tuple[int, ...] = (1, 2, 5, 10)) -> DataFrame:
+    """``within_s, n_pairs``: the one-way close pairs for each of several widths, counted without pairing.
+
+    ``clicks`` holds integer-id clicks with ``epoch_s`` and ``id_value``. Every second's count goes to
+    the seconds within the widest width, with its distance, and is summed for each width that reaches it.
+    """
+    widths = tuple(sorted({_check_width(w) for w in widths}))
+    counted = _groups(clicks, "id_value").select("epoch_s", "c", F.explode(F.array(F.lit(""), F.concat(F.lit("="), "id_value"))).alias("who"))
+    counted = counted.groupBy("epoch_s", "who").agg(F.sum("c").alias("c"))
+    reach = widths[-1] - 1
+    sent = counted.select("who", "c", "epoch_s", F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("d"))
+    own = F.sum(F.when(F.col("d") == 0, F.col("c")).otherwise(0)).alias("own")
+    near = [F.sum(F.when(F.abs("d") < w, F.col("c")).otherwise(0)).alias(f"near_{w}") for w in widths]
+    seconds = sent.groupBy("who", (F.col("epoch_s") + F.col("d")).alias("second")).agg(own, *near)
+    # Ordered pairs of all clicks, less those of the same id; half of the rest has the smaller id first.
+    sign = F.when(F.col("who") == "", 1).otherwise(-1)
+    totals = seconds.agg(*[F.coalesce(F.sum(sign * F.col("own") * (F.col(f"near_{w}") - 1)), F.lit(0)).alias(f"p_{w}") for w in widths])
+    rows = F.array(*[F.struct(F.lit(w).alias("within_s"), F.shiftright(f"p_{w}", 1).alias("n_pairs")) for w in widths])
+    return totals.select(F.inline(rows))

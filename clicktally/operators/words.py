@@ -8,7 +8,7 @@ shuffle, not one per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktally.functions.logline import line_text, materialize
@@ -148,3 +148,26 @@ def word_collocations(lines: DataFrame, min_n: int = 5) -> DataFrame:
     exact = lambda a, b: F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
     together, alone = exact("n", "n_all"), exact("n_a", "n_b")
     return found.where(together > alone).select("word_a", "word_b", "n", (together.cast("double") / alone.cast("double")).alias("lift"))
+
+
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words of each file that are frequent in it and rare in the others.
+
+    A word's weight is its count in the file times the logarithm of all files over those that have it.
+    Words of every file are left out. Ties at six decimals go to the word first in byte order.
+    """
+    if isinstance(k, bool) or not isinstance(k, int) or k < 1:
+        raise ValueError("k must be a positive integer")
+    per_file = word_count_per_file(lines)
+    n_all = F.broadcast(lines.agg(F.count_distinct("path").alias("n_all")))
+    rarity = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")).join(n_all).where(F.col("n_files") < F.col("n_all"))
+    weighed = per_file.join(rarity, "word").withColumn("weight", F.col("n") * F.ln(F.col("n_all") / F.col("n_files")))
+    best = Window.partitionBy("path").orderBy(F.round("weight", 6).desc(), F.asc("word"))
+    ranked = weighed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("path", "rank", "word", "n", "weight")
+
+
+def inverted_index(lines: DataFrame) -> DataFrame:
+    """Per word and file, the word's places: ``word, path, n, places`` with places in order."""
+    places = F.array_sort(F.collect_list(F.struct("offset", "pos")))
+    return tokenize(lines).groupBy("word", "path").agg(F.count(F.lit(1)).alias("n"), places.alias("places"))

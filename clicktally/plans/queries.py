@@ -66,6 +66,11 @@ def numeric_id_variants(spark: SparkSession, folder: str) -> DataFrame:
     return events.numeric_id_variants(log_lines(spark, folder))
 
 
+def quarantine_reason_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected log lines per day of landing and reason."""
+    return events.quarantine_trend(log_lines(spark, folder))
+
+
 # ---- flag counts ------------------------------------------------------------------------------
 
 def flag_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,6 +140,11 @@ def activity_sessions(spark: SparkSession, folder: str, gap_s: int = 1800) -> Da
     return journeys.activity_sessions(log_lines(spark, folder), gap_s)
 
 
+def click_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """For ids grouped by the week of their first click, how many click again in each later week."""
+    return journeys.click_retention(log_lines(spark, folder))
+
+
 # ---- corpus -------------------------------------------------------------------------------------
 
 def tokenize_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,6 +197,20 @@ def word_collocations(spark: SparkSession, folder: str, min_n: int = 5) -> DataF
     return words.word_collocations(corpus(spark, folder), min_n)
 
 
+def file_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that characterize each corpus file."""
+    return words.file_keywords(corpus(spark, folder), k)
+
+
+def search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """For each word and corpus file, the places where the word stands, from the stored index."""
+    from clicktally.plans.index import read_index, write_index
+
+    path = scratch_dir(spark, "word-index")
+    write_index(corpus(spark, folder), path)
+    return read_index(spark, path)
+
+
 # ---- close-click pairs --------------------------------------------------------------------------
 
 def close_pairs(spark: SparkSession, folder: str, within_s: int = 2) -> DataFrame:
@@ -214,6 +238,11 @@ def close_pair_total(spark: SparkSession, folder: str, within_s: int = 2) -> Dat
     return pairs.close_pair_total(events.join_clicks(log_lines(spark, folder), integer_ids=False), within_s)
 
 
+def close_pair_width_profile(spark: SparkSession, folder: str, widths: tuple[int, ...] = (1, 2, 5, 10)) -> DataFrame:
+    """One-way close pairs for several widths, counted without producing them."""
+    return pairs.close_pair_width_profile(events.join_clicks(log_lines(spark, folder), integer_ids=True), widths)
+
+
 def busiest_pair_seconds(spark: SparkSession, folder: str, k: int = 20, within_s: int = 2) -> DataFrame:
     """The k whole seconds that start the most one-way close pairs."""
     per_second = pairs.pairs_per_second(events.join_clicks(log_lines(spark, folder), integer_ids=True), within_s)
