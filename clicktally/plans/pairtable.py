@@ -1,38 +1,22 @@
 """A stored table of close-click pairs that is kept current as log files land.
 
-Each batch adds one folder under ``<table>/batches``, written at once: the pairs that the batch
-completes, its clicks, and the paths that it merged. A folder without ``_SUCCESS`` was never finished
-and is not read, so pairs and merged paths can't disagree, and a batch that was stopped is merged when
-it is offered again. Only the change is joined: new clicks with each other and with stored clicks of
-the same days. Stored clicks lie in a folder for each day, so other days are not read.
+Each batch stores the pairs that it completes and its clicks. Only the change is joined: new clicks with
+each other and with stored clicks of the same days. Other days are not read.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktally.operators import events
 from clicktally.operators.pairs import landed_pairs
+from clicktally.plans.batchtable import add_batch, stored, unmerged
 from clicktally.plans.ingest import append_new
-from clicktally.sources import fs
 from clicktally.sources.tables import scratch_dir
 
 PAIRS = "ts_a string, id_a string, id_b string, found_at timestamp"
 CLICKS = "epoch_s long, ts string, id string, landed timestamp, c long"
-_ALL = f"{PAIRS}, {CLICKS}, path string, batch string, kind string, day long"
-
-
-def _finished(spark: SparkSession, table: str, kind: str) -> DataFrame:
-    """What all finished batches hold of one kind: ``pair``, ``click`` or ``path``."""
-    base = f"{table.rstrip('/')}/batches"
-    names = [n for n in fs.child_names(spark, base) if fs.exists(spark, f"{base}/{n}/_SUCCESS")]
-    if not names:
-        return spark.createDataFrame([], _ALL)
-    batches = spark.read.schema(_ALL).option("basePath", base).parquet(*[f"{base}/{n}" for n in names])
-    return batches.where(F.col("kind") == kind)
 
 
 def merge_close_pairs(spark: SparkSession, table: str, lines: DataFrame, quarantine: str, within_s: int = 2) -> None:
@@ -40,7 +24,7 @@ def merge_close_pairs(spark: SparkSession, table: str, lines: DataFrame, quarant
 
     A path must arrive whole. Clicks with a bad time or id go to the ``quarantine`` table, once.
     """
-    lines = lines.join(_finished(spark, table, "path").select("path"), "path", "left_anti")
+    lines = unmerged(spark, table, lines)
     rejected = events.quarantine_lines(lines).where(F.col("reason").isin(events.REASON_BAD_TIME, events.REASON_BAD_ID))
     append_new(spark, rejected, quarantine, ["path", "offset", "reason"])
 
@@ -52,15 +36,11 @@ def merge_close_pairs(spark: SparkSession, table: str, lines: DataFrame, quarant
     near_days = new.select(F.explode(F.array(*[F.floor((F.col("epoch_s") + d) / 86400) for d in (1 - within_s, within_s - 1)]))).distinct()
     # At most one number per day of the calendar that the batch touches.
     days = [d for (d,) in near_days.collect()]
-    old = _finished(spark, table, "click").where(F.col("day").isin(days)).select(new.columns)
-
+    old = stored(spark, table, "click", CLICKS).where(F.col("day").isin(days)).select(new.columns)
     found = landed_pairs(new, new.unionByName(old), within_s).unionByName(landed_pairs(old, new, within_s))
-    paths = lines.select("path").distinct()
-    parts = [x.withColumn("kind", F.lit(k)) for k, x in (("pair", found), ("click", new), ("path", paths))]
-    batch = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
-    batch.write.partitionBy("kind", "day").parquet(f"{table.rstrip('/')}/batches/batch={uuid.uuid4().hex}")
+    add_batch(spark, table, lines, pair=found, click=new)
 
 
 def stored_close_pairs(spark: SparkSession, table: str) -> DataFrame:
     """``ts_a, id_a, id_b, found_at``: all pairs so far, and when the later of the two clicks landed."""
-    return _finished(spark, table, "pair").select("ts_a", "id_a", "id_b", "found_at")
+    return stored(spark, table, "pair", PAIRS).select("ts_a", "id_a", "id_b", "found_at")

@@ -1,4 +1,4 @@
-"""The stored pair table after batches of log files in any order, with stops and repeated offers."""
+"""Stored tables of pairs and daily audiences after batches of log files in any order, with stops and repeated offers."""
 
 import os
 import random
@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from clicktally.plans import pairtable
+from clicktally.plans import audiences, pairtable
 from clicktally.plans.compare import diff
 from clicktally.plans.reference_sql import reference_sql
 from tests.conftest import log_table
@@ -25,12 +25,12 @@ def made_up_files(spark):
     return lines.checkpoint()
 
 
-def wanted(spark, lines, workdir):
+def wanted(spark, lines, workdir, name):
     lines.coalesce(1).write.parquet(f"{workdir}/lines")
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     con.execute(f"CREATE VIEW activity_lines AS SELECT * FROM '{workdir}/lines/*.parquet'")
-    return con.execute(reference_sql("landed_close_pairs")).fetchall()
+    return con.execute(reference_sql(name)).fetchall()
 
 
 @pytest.mark.parametrize("order", [[0, 1, 2, 3, 4], [4, 2, 0, 3, 1]])
@@ -47,7 +47,21 @@ def test_order_and_stops_change_nothing(spark, workdir, order):
     os.rename(f"{table}/batches/{stopped}/_SUCCESS", f"{workdir}/unfinished")
     pairtable.merge_close_pairs(spark, table, lines, quarantine)
     pairtable.merge_close_pairs(spark, table, lines.limit(0), quarantine)
-    want = wanted(spark, lines, workdir)
+    want = wanted(spark, lines, workdir, "landed_close_pairs")
     assert want and diff([tuple(r) for r in pairtable.stored_close_pairs(spark, table).collect()], want) is None
     bad = spark.read.parquet(quarantine)
     assert bad.count() == bad.distinct().count() == lines.where("value like 'bad%' or value like '%guest%'").distinct().count()
+
+
+def test_late_files_change_reported_days(spark, workdir):
+    lines = made_up_files(spark)
+    table, quarantine = f"{workdir}/audience", f"{workdir}/bad"
+    late = lines.where("path = 'logs/h/0.log'")
+    audiences.refresh_daily_audience(spark, table, lines.where("path > 'logs/h/2.log'"), quarantine)
+    audiences.refresh_daily_audience(spark, table, late.where("value < '2026-03-02'").withColumn("path", F.lit("one day")), quarantine)
+    audiences.refresh_daily_audience(spark, table, lines, quarantine)
+    audiences.refresh_daily_audience(spark, table, lines, quarantine)
+    seen = lines.unionByName(late.where("value < '2026-03-02'"))
+    want = wanted(spark, seen, workdir, "daily_audience")
+    assert len(want) == 2 and diff([tuple(r) for r in audiences.daily_audience(spark, table).collect()], want) is None
+    assert spark.read.parquet(quarantine).count() == 5
