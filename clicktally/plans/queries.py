@@ -7,7 +7,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -356,3 +356,14 @@ def bot_score_model(spark: SparkSession, folder: str) -> DataFrame:
     from clicktally.operators import model
 
     return model.bot_scores(log_lines(spark, folder), read_table(spark, folder, "id_reviews"))
+
+
+def bot_model_rollout(spark: SparkSession, folder: str, cut: datetime = datetime(2026, 7, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Score every panel account with a stored model, trained on the reviews made before ``cut``."""
+    from pyspark.ml import PipelineModel
+
+    from clicktally.operators import panel_model
+
+    lines, path = read_table(spark, folder, "panel_lines"), scratch_dir(spark, "bot-model")
+    panel_model.train(lines, read_table(spark, folder, "panel_reviews"), cut).save(path)
+    return panel_model.score(lines, PipelineModel.load(path))
