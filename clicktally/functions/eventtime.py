@@ -53,13 +53,3 @@ def with_epoch_seconds(df: DataFrame, text: str = "ts", out: str = "epoch_s") ->
     days = F.unix_date(F.to_date(stamp)).cast("long")
     staged = staged.withColumn(out, F.when(ok, days * 86400 + h * 3600 + mi * 60 + s))
     return staged.drop("_dt_parts", *names)
-
-
-def seconds_to_timestamp(epoch_s: Column) -> Column:
-    """A UTC instant (``timestamp``) from whole epoch seconds."""
-    return F.timestamp_seconds(epoch_s)
-
-
-def floor_seconds(epoch_s: Column, width: int) -> Column:
-    """Start of the ``width``-second interval holding ``epoch_s`` (floor, also below zero)."""
-    return epoch_s - F.pmod(epoch_s, F.lit(width).cast("long"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 # The only separators: space, tab, line feed, carriage return, form feed.
 TOKEN_SEPARATORS = " \t\n\r\f"
 
-_SEPARATOR_RUN = r"[ \t\n\r\f]+"
 _TOKEN = r"[^ \t\n\r\f]+"
 
 
@@ -25,8 +24,3 @@ def token_array(text: Column) -> Column:
 def is_blank_line(text: Column) -> Column:
     """True when the line holds no token."""
     return ~text.rlike(_TOKEN)
-
-
-def separators_removed(text: Column) -> Column:
-    """The line with every separator character removed (the concatenation of its tokens)."""
-    return F.regexp_replace(text, _SEPARATOR_RUN, "")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktally.operators import events, flags, gaps, journeys, pairs, suspects, words
+from clicktally.sources.reports import write_table
 from clicktally.sources.tables import read_table, scratch_dir
 
 
@@ -42,8 +43,10 @@ def typed_clicks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every log line some job rejects, once per reason."""
-    return events.quarantine_lines(log_lines(spark, folder))
+    """Every log line some job rejects, once per reason, from the quarantine table that is written."""
+    path, rejected = scratch_dir(spark, "quarantine"), events.quarantine_lines(log_lines(spark, folder))
+    write_table(rejected, path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def log_validation_summary(spark: SparkSession, folder: str) -> DataFrame:
