@@ -14,8 +14,8 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
-from array import array
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from clicktally.llm.textarrays import bound_batches, code_points, slices, span_hashes
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
-REMEMBERED = 300_000
+REMEMBERED = 1_000_000
 LONG_PRE_TOKEN = 32
 
 
@@ -91,33 +91,66 @@ def _pre_token_keys(joined: str, points: np.ndarray, starts: np.ndarray, ends: n
     return keys
 
 
-def encode_slice(texts: list[str], encode_new: Callable[[list[str]], list], known: dict[int, bytes]) -> list[np.ndarray]:
-    """The ids of every text. ``encode_new`` encodes distinct pre-tokens; ``known`` remembers them."""
+class PieceMemory:
+    """The ids of pre-tokens met before: sorted keys, and where the ids of each one lie in one array."""
+
+    def __init__(self):
+        self.clear()
+
+    def clear(self) -> None:
+        self.keys = np.zeros(0, np.uint64)
+        self.first = self.size = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def __len__(self) -> int:
+        return max(len(self.keys), len(self.ids) // 4)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each key, and whether it is there."""
+        at = np.searchsorted(self.keys, keys)
+        inside = at < len(self.keys)
+        inside[inside] = self.keys[at[inside]] == keys[inside]
+        return at, inside
+
+    def add(self, keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Remember new keys, with the ids of all of them one after another."""
+        order = np.argsort(keys)
+        at = np.searchsorted(self.keys, keys[order])
+        first = len(self.ids) + np.cumsum(sizes) - sizes
+        self.keys = np.insert(self.keys, at, keys[order])
+        self.first = np.insert(self.first, at, first[order])
+        self.size = np.insert(self.size, at, sizes[order])
+        self.ids = np.append(self.ids, ids)
+
+
+def encode_slice(
+    texts: list[str], encode_new: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], known: PieceMemory
+) -> list[np.ndarray]:
+    """The ids of every text.
+
+    ``encode_new`` encodes distinct pre-tokens: it gives all their ids, and how many each has.
+    ``known`` remembers them.
+    """
     joined, points, bounds = code_points(texts)
     starts = pre_token_starts(points, bounds)
     if not len(starts):
         return [np.zeros(0, np.uint32) for _ in texts]
     ends = np.append(starts[1:], len(points))
-    codes, distinct = pd.factorize(_pre_token_keys(joined, points, starts, ends))
-    keys = distinct.tolist()
+    codes, keys = pd.factorize(_pre_token_keys(joined, points, starts, ends), sort=True)
     if len(known) > REMEMBERED:
         known.clear()
-    new = np.array([i for i, key in enumerate(keys) if key not in known], np.int64)
-    if len(new):
+    at, inside = known.find(keys)
+    if not inside.all():
         first = np.zeros(len(keys), np.int64)
         first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
-        at = first[new]
-        pieces = [joined[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
-        ids = [array("I", own).tobytes() for own in encode_new(pieces)]
-        known.update(zip([keys[i] for i in new.tolist()], ids, strict=True))
-    found = [known[key] for key in keys]
-    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-    flat = np.frombuffer(b"".join(found), np.uint32)
-    offsets = np.cumsum(sizes) - sizes
-    each = sizes[codes]
+        new = first[~inside]
+        pieces = [joined[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
+        known.add(keys[~inside], *encode_new(pieces))
+        at, _ = known.find(keys)
+    each = known.size[at][codes]
     before = np.zeros(len(codes) + 1, np.int64)
     np.cumsum(each, out=before[1:])
-    ids = flat[np.repeat(offsets[codes] - before[:-1], each) + np.arange(before[-1])]
+    ids = known.ids[np.repeat(known.first[at][codes] - before[:-1], each) + np.arange(before[-1])]
     return np.split(ids, before[np.searchsorted(starts, bounds[1:-1])])
 
 
@@ -211,12 +244,13 @@ class ByteBpe:
         self.perfect_hash = perfect_hash
         self.tokens = perfect_hash.tokens
         self.ranks = {t: i for i, t in enumerate(self.tokens)}
-        self.known: dict = {}
+        self.known = PieceMemory()
 
-    def _encode_new(self, pieces: list[str]) -> list:
+    def _encode_new(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         keys = [p.encode("utf-8", "replace") for p in pieces]
         whole = self.perfect_hash.find(keys)
-        return [(i,) if i >= 0 else merge_bytes(key, self.ranks) for i, key in zip(whole, keys, strict=True)]
+        ids = [(i,) if i >= 0 else merge_bytes(key, self.ranks) for i, key in zip(whole, keys, strict=True)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return encode_slice(texts, self._encode_new, self.known)

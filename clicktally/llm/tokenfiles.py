@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clicktally.llm.bytebpe import encode_slice
+from clicktally.llm.bytebpe import PieceMemory, encode_slice
 from clicktally.llm.simple8b import pack, unpack
 from clicktally.llm.textarrays import slices
 
@@ -32,19 +32,35 @@ _TOKENS = "shard int, chunk int, doc_id long, before long, token_ids binary"
 
 
 @functools.lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> tuple[Tokenizer, dict]:
+def _tokenizer(definition: str) -> tuple[Tokenizer, PieceMemory]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+    return tokenizer, PieceMemory()
 
 
-def _encode(definition: str, texts: list[str]) -> list[np.ndarray]:
-    tokenizer, known = _tokenizer(definition)
+def _encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of distinct pre-tokens, and how many each has.
+
+    Words led by a space split in one text as they do alone, and one long text is encoded faster than
+    many short ones. The others go one by one.
+    """
+    led = np.array([p[0] == " " and p[1:] != "" and not p[1].isspace() for p in pieces], bool)
+    order = np.argsort(~led, kind="stable")
+    ordered = [pieces[i] for i in order.tolist()]
+    n = int(led.sum())
+    parts = [
+        tokenizer.encode("".join(ordered[:n]), add_special_tokens=False),
+        tokenizer.encode(ordered[n:], is_pretokenized=True, add_special_tokens=False),
+    ]
+    ids = np.concatenate([np.array(part.ids, np.uint32) for part in parts])
+    piece = np.concatenate([np.array(part.word_ids, np.int64) + first for part, first in zip(parts, (0, n), strict=True)])
+    back = np.argsort(order[piece], kind="stable")
+    return ids[back], np.bincount(order[piece], minlength=len(pieces))
 
-    def encode_new(pieces: list[str]) -> list:
-        return [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    return encode_slice(texts, encode_new, known)
+def _encode(definition: str, texts: list[str]) -> list[np.ndarray]:
+    tokenizer, known = _tokenizer(definition)
+    return encode_slice(texts, functools.partial(_encode_pieces, tokenizer), known)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 0) -> None:
