@@ -189,6 +189,12 @@ def test_search_equals_scoring_every_document(spark, corpus, monkeypatch):
         assert got.get(query_id, []) == pytest.approx(want, abs=2e-3)
 
 
+def test_equal_scores_rank_by_id(spark):
+    docs = spark.createDataFrame([(i, "one same text") for i in range(30, 0, -1)], "doc_id long, text string").coalesce(1)
+    found = search.top_documents(docs, spark.createDataFrame([(5, "same text")], "query_id long, text string"), 10)
+    assert [r["doc_id"] for r in found.orderBy("rank").collect()] == list(range(1, 11))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicate_groups(none).count() == 0
