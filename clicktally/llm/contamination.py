@@ -24,6 +24,7 @@ from clicktally.llm.textarrays import bound_batches, code_points, slices
 
 CHARS_PER_EDIT = 16
 BLOCK_CHARS = 2_000_000
+UNSPACED = "\u0e00"
 _FOUND = "array<struct<item_id: long, edits: int, item_chars: int>>"
 
 
@@ -43,6 +44,14 @@ def to_words(texts: list[str]) -> tuple[str, np.ndarray]:
     return points.tobytes().decode("utf-32-le", "replace"), np.flatnonzero(points == 10)
 
 
+def with_edges(item: str) -> str:
+    """The item with the spaces that must surround it, so that "art" is not found in "party".
+
+    Scripts from :data:`UNSPACED` on may write words without spaces; there, an item stands anywhere.
+    """
+    return " " * (item[:1] < UNSPACED) + item + " " * (item[-1:] < UNSPACED)
+
+
 def fewest_edits(item: str, text: str) -> int:
     """The edit distance between ``item`` and the part of ``text`` that is closest to it."""
     if item in text:
@@ -113,6 +122,7 @@ class ItemIndex:
             budget = self.budget(item)
             first, last = (int(ends[text - 1]) + 1 if text else 0), int(ends[text])
             best = budget + 1
+            edged = with_edges(item)
             windows: list[list[int]] = []
             for at in sorted(starts):
                 a, b = max(first, at - budget), min(last, at + len(item) + budget)
@@ -121,22 +131,24 @@ class ItemIndex:
                 else:
                     windows.append([a, b])
             for a, b in windows:
-                best = min(best, fewest_edits(item, words[a:b]))
+                around = words[a - 1 : b + 1] if a else " " + words[: b + 1]
+                best = min(best, fewest_edits(edged, around.replace("\n", " ")))
                 if not best:
                     break
             if best <= budget:
                 yield text, item_id, best, len(item)
 
 
-_indexes: dict[int, ItemIndex] = {}
+_indexes: dict[int, tuple[list, ItemIndex]] = {}
 
 
 def _index(block: Broadcast) -> ItemIndex:
-    """This worker's index of the current block of items."""
-    if (key := id(block.value)) not in _indexes:
+    """This worker's index of the current block of items, held with them so that their identity stays theirs."""
+    items = block.value
+    if id(items) not in _indexes:
         _indexes.clear()
-        _indexes[key] = ItemIndex(block.value)
-    return _indexes[key]
+        _indexes[id(items)] = items, ItemIndex(items)
+    return _indexes[id(items)][1]
 
 
 def leak_column(items: DataFrame, text: str | Column = "text") -> Column:

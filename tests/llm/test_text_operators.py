@@ -123,6 +123,12 @@ def test_items_without_their_beginning_are_found_in_every_text():
     assert [(text, edits) for text, _, edits, _ in index.search(texts)] == [(0, 2), (2, 2), (3, 2), (4, 1)]
 
 
+def test_short_items_are_whole_words():
+    index = contamination.ItemIndex([(1, "art"), (2, "数学")])
+    texts = ["a party", "art", "modern art", "art, again", "start", "他学数学吗", "arts"]
+    assert [(text, item) for text, item, _, _ in index.search(texts)] == [(1, 1), (2, 1), (3, 1), (5, 2)]
+
+
 def test_edit_distance_to_the_closest_part():
     rng = random.Random(3)
 
