@@ -150,6 +150,16 @@ def test_short_passages_with_an_edit_are_found(spark):
     assert len({r["doc_id"] for r in got}) >= 0.9 * len(close)
 
 
+def test_sliding_likeness_equals_that_of_sets():
+    rng = np.random.default_rng(5)
+    own, other = rng.integers(0, 60, 200), rng.integers(0, 60, 150)
+    sliding, size = passages.SlidingLikeness(own, other), passages.WORDS - passages.SHINGLE + 1
+    for shift in (-30, 0, 7, -170):
+        for start in [*range(20, 90), *range(95, 155)]:
+            a, b = set(own[start : start + size]), set(other[max(start + shift, 0) : max(start + shift + size, 0)])
+            assert sliding.at(start, start + shift) == len(a & b) / len(a | b)
+
+
 def test_every_copy_of_a_passage_in_a_text_is_found(spark):
     rng = random.Random(10)
     shared, parts = prose(rng, 70), [prose(rng, 60) for _ in range(5)]
