@@ -1,7 +1,9 @@
 """Sessions of activity from the feed as a stream, each written once when it is over.
 
 Spark keeps all state: the watermark follows ``published_at``, redelivered records are dropped within
-it, and every id's open sessions are held until no record that counts can still reach them. A record
+it, and open sessions are held until no record that counts can still reach them. The ids are dealt into
+:data:`ID_GROUPS` groups with one state each, because a call for every single id costs far more than joining
+its few records. A checkpoint only fits the number of groups that it was written with. A record
 counts if it was published at most ``LATE_AFTER_S`` after its event time, so a session is over once the
 watermark is that far past its end and the allowed gap. Event times may lie ahead of the publication;
 they don't move the watermark.
@@ -28,6 +30,7 @@ from clicktally.streaming.feed import FEED_KEY, FEED_SCHEMA, LATE_AFTER_S
 
 COUNTS = ["n_rows", "n_flag1", "n_click", "n_flag3"]
 _SPANS = ["start_s", "end_s", *COUNTS]
+ID_GROUPS = 1024
 CLOSING_PARTITION = -1
 
 
@@ -51,12 +54,12 @@ def _checked(records: DataFrame, disorder: str) -> DataFrame:
 
 
 def join_spans(spans: pd.DataFrame, gap_s: int) -> pd.DataFrame:
-    """Spans of activity joined where at most ``gap_s`` seconds lie between them."""
-    spans = spans.sort_values(["start_s", "end_s"])
-    reached = spans["end_s"].cummax().shift(fill_value=np.iinfo(np.int64).min // 2)
-    number = (spans["start_s"] - reached > gap_s).cumsum()
-    how = {"start_s": "min", "end_s": "max"} | dict.fromkeys(COUNTS, "sum")
-    return spans.groupby(number).agg(how).reset_index(drop=True)
+    """Spans of activity joined where they have the same id and at most ``gap_s`` seconds lie between them."""
+    spans = spans.sort_values(["id", "start_s"], ignore_index=True)
+    reached = spans.groupby("id")["end_s"].cummax().shift(fill_value=0)
+    new = (spans["id"] != spans["id"].shift()) | (spans["start_s"] - reached > gap_s)
+    how = {"id": "first", "start_s": "min", "end_s": "max"} | dict.fromkeys(COUNTS, "sum")
+    return spans.groupby(new.cumsum()).agg(how).reset_index(drop=True)
 
 
 def activity_sessions(records: DataFrame, gap_s: int = 1800, disorder: str = "1 hour") -> DataFrame:
@@ -65,25 +68,29 @@ def activity_sessions(records: DataFrame, gap_s: int = 1800, disorder: str = "1
     flags = [flag_is_set(F.col(f)).cast("long").alias(f"n_{f}") for f in ("flag1", "click", "flag3")]
     spans = counted.select("id", F.col("epoch_s").alias("start_s"), F.col("epoch_s").alias("end_s"), F.lit(1).cast("long").alias("n_rows"), *flags, "published_at")
 
-    def cut(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = pd.DataFrame(dict(zip(_SPANS, state.get, strict=True)) if state.exists else {c: [] for c in _SPANS}, dtype=np.int64)
+    def cut(_: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = pd.DataFrame(dict(zip(["id", *_SPANS], state.get if state.exists else [[]] * (1 + len(_SPANS)), strict=True)))
+        held = held.astype(dict.fromkeys(_SPANS, np.int64) | {"id": object})
         # Joined batch by batch, so that a busy id is never held as single rows.
         for part in () if state.hasTimedOut else arrived:
-            held = join_spans(pd.concat([held, part[_SPANS]]), gap_s)
+            held = join_spans(pd.concat([held, part[["id", *_SPANS]]]), gap_s)
         final_ms = (held["end_s"] + gap_s + LATE_AFTER_S + 1) * 1000
         over = final_ms <= state.getCurrentWatermarkMs()
         left = held[~over]
         if len(left):
-            state.update(tuple(left[c].tolist() for c in _SPANS))
+            state.update(tuple(left[c].tolist() for c in ["id", *_SPANS]))
             state.setTimeoutTimestamp(int(final_ms[~over].min()))
         elif state.exists:
             state.remove()
         if over.any():
-            yield held[over].assign(id=key[0])[["id", *_SPANS]]
+            yield held[over]
 
     columns = ", ".join(f"{c} long" for c in _SPANS)
     lists = ", ".join(f"{c} array<long>" for c in _SPANS)
-    sessions = spans.groupBy("id").applyInPandasWithState(cut, f"id string, {columns}", lists, "append", GroupStateTimeout.EventTimeTimeout)
+    groups = spans.withColumn("id_group", F.pmod(F.xxhash64("id"), F.lit(ID_GROUPS))).groupBy("id_group")
+    sessions = groups.applyInPandasWithState(
+        cut, f"id string, {columns}", f"id array<string>, {lists}", "append", GroupStateTimeout.EventTimeTimeout
+    )
     return sessions.select(
         "id", F.timestamp_seconds("start_s").alias("session_start"), F.timestamp_seconds("end_s").alias("session_end"), *COUNTS
     )

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import duckdb
+import pandas as pd
 
 from clicktally.plans.compare import diff
 from clicktally.plans.reference_sql import reference_sql
@@ -46,3 +47,12 @@ def test_each_session_is_written_once_when_it_is_over(spark, workdir):
     rejected = [tuple(r) for r in spark.read.parquet(f"{table}/rejected").select("partition", "offset").collect()]
     counted = sum(r[3] for r in found)
     assert len(rejected) == len(set(rejected)) == len({r[:2] for r in rows}) - counted
+
+
+def test_spans_of_many_ids_are_joined_at_once():
+    spans = pd.DataFrame(
+        [("b", 500, 500), ("a", 0, 900), ("a", 10, 20), ("b", 0, 0), ("a", 1000, 1000), ("b", 100, 100), ("c", 1000, 1000)],
+        columns=["id", "start_s", "end_s"],
+    ).assign(**dict.fromkeys(sessions.COUNTS, 1))
+    found = sessions.join_spans(spans, 100)[["id", "start_s", "end_s", "n_rows"]]
+    assert [*found.itertuples(index=False, name=None)] == [("a", 0, 1000, 3), ("b", 0, 100, 2), ("b", 500, 500, 1), ("c", 1000, 1000, 1)]
