@@ -43,3 +43,10 @@ def test_audience_overlaps_are_close_for_every_pair(spark):
         x, y = audiences[a], audiences[b]
         for estimate, exact in zip(found, (len(x & y), len(x - y), len(y - x)), strict=True):
             assert 0 <= estimate and abs(estimate - exact) <= 0.05 * len(x | y)
+
+
+def test_an_audience_has_one_size_in_all_its_pairs(spark):
+    sizes = {"a": range(40_000), "b": range(20_000, 100_000), "c": range(39_000, 39_100)}
+    rows = [(0, str(i), False, False, key) for key, ids in sizes.items() for i in ids]
+    found = sketches.key_audience_overlap(flags.full_rows(log_table(spark, as_lines(rows)))).where("key_a = 'a'").collect()
+    assert len(found) == 2 and len({r.n_both_est + r.n_a_only_est for r in found}) == 1
