@@ -54,24 +54,34 @@ def activity_sessions(lines: DataFrame, gap_s: int = 1800) -> DataFrame:
     """Per id, its rows cut into sessions wherever more than ``gap_s`` seconds pass without one."""
     if isinstance(gap_s, bool) or not isinstance(gap_s, int) or gap_s < 0:
         raise ValueError("gap_s must be a whole number of seconds, 0 or more")
-    counts = {f"n_{f}": f for f in ("flag1", "click", "flag3")}
-    seconds = user_rows(lines).groupBy("id", "day", "epoch_s").agg(
-        F.count(F.lit(1)).alias("n_rows"), *[F.count_if(flag_is_set(F.col(f))).alias(n) for n, f in counts.items()]
+    flags = {f"n_{f}": flag_is_set(F.col(f)).cast("long") for f in ("flag1", "click", "flag3")}
+    counts = ["n_rows", *flags]
+    spans = user_rows(lines).select(
+        "id", "day", F.col("epoch_s").alias("start_s"), F.col("epoch_s").alias("end_s"),
+        F.lit(1).cast("long").alias("n_rows"), *[flag.alias(n) for n, flag in flags.items()],
     )
 
-    def pieces(rows: DataFrame, keys: list[str], first: str, last: str) -> DataFrame:
-        """Rows joined where the time between one's ``last`` and the next one's ``first`` is short enough."""
-        by_time = Window.partitionBy(*keys).orderBy(first)
-        apart = F.col(first) - F.lag(last).over(by_time) > gap_s
-        marked = rows.select("*", F.coalesce(apart, F.lit(True)).cast("int").alias("starts"))
-        numbered = marked.withColumn("piece", F.sum("starts").over(by_time.rowsBetween(*_UP_TO_NOW)))
-        return numbered.groupBy(*keys, "piece").agg(
-            F.min(first).alias("start_s"), F.max(last).alias("end_s"), *[F.sum(n).alias(n) for n in ("n_rows", *counts)]
+    def joined(spans: DataFrame, *keys: str) -> DataFrame:
+        """Spans joined where the time between one's end and the next one's start is short enough.
+
+        Of each joined span only its last row is kept, with the running totals less those of the one before.
+        All of this follows one sort: a hash table of spans would need a multiple of its memory.
+        """
+        by_time = Window.partitionBy(*keys).orderBy("start_s")
+        so_far = by_time.rangeBetween(*_UP_TO_NOW)
+        starts = F.coalesce(F.col("start_s") - F.lag("end_s").over(by_time) > gap_s, F.lit(True))
+        ends = F.coalesce(F.lead("start_s").over(by_time) - F.col("end_s") > gap_s, F.lit(True))
+        marked = spans.select("*", F.when(starts, F.col("start_s")).alias("started"), ends.alias("ends"))
+        totals = marked.select(
+            *keys, "start_s", "end_s", "ends", F.max("started").over(so_far).alias("started"), *[F.sum(n).over(so_far).alias(n) for n in counts]
         )
+        own = [(F.col(n) - F.coalesce(F.lag(n).over(by_time), F.lit(0))).alias(n) for n in counts]
+        last = totals.where("ends").select(*keys, F.col("started").alias("start_s"), "end_s", *own)
+        # Always true: it keeps this step on this side of the next shuffle, where it needs no sort of its own.
+        return last.where(F.col("n_rows") > 0)
 
-    within_days = pieces(seconds, ["id", "day"], "epoch_s", "epoch_s").drop("day", "piece")
-    return pieces(within_days, ["id"], "start_s", "end_s").select(
-        "id", F.timestamp_seconds("start_s").alias("session_start"), F.timestamp_seconds("end_s").alias("session_end"), "n_rows", *counts
+    return joined(joined(spans, "id", "day").drop("day"), "id").select(
+        "id", F.timestamp_seconds("start_s").alias("session_start"), F.timestamp_seconds("end_s").alias("session_end"), *counts
     )
 
 

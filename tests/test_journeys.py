@@ -79,3 +79,9 @@ def test_collocations_need_lift_above_one(spark):
     assert found == {("a", "a"): (10, 1.5), ("new", "york"): (5, 3.0)}
     only = log_table(spark, ["x y"] * 9)
     assert words.word_collocations(only).count() == 0
+
+
+def test_sessions_need_one_sort_per_pass_and_no_hash_table(spark, capsys):
+    journeys.activity_sessions(log_table(spark, ["2026-03-01 00:00:00,1,1,1,1,k"])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("- Sort ") == plan.count("- Exchange ") == 2 and "Aggregate" not in plan
