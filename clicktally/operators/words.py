@@ -8,7 +8,7 @@ shuffle, not one per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktally.functions.logline import line_text, materialize
@@ -167,7 +167,13 @@ def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("path", "rank", "word", "n", "weight")
 
 
-def inverted_index(lines: DataFrame) -> DataFrame:
-    """Per word and file, the word's places: ``word, path, n, places`` with places in order."""
+def inverted_index(lines: DataFrame, **dealt: Column) -> DataFrame:
+    """Per word and file, the word's places: ``word, path, n, places`` with places in order.
+
+    Rows with equal ``dealt`` columns, which must follow from ``word`` and ``path``, come to the same task.
+    """
     places = F.array_sort(F.collect_list(F.struct("offset", "pos")))
-    return tokenize(lines).groupBy("word", "path").agg(F.count(F.lit(1)).alias("n"), places.alias("places"))
+    tokens = tokenize(lines).withColumns(dealt)
+    if dealt:
+        tokens = tokens.repartition(*dealt)
+    return tokens.groupBy(*dealt, "word", "path").agg(F.count(F.lit(1)).alias("n"), places.alias("places"))

@@ -1,3 +1,6 @@
+from pyspark.sql import functions as F
+
+from clicktally.operators.words import inverted_index
 from clicktally.plans.index import look_up, read_index, write_index
 from tests.conftest import log_table
 
@@ -10,3 +13,9 @@ def test_look_up_finds_all_places(spark, workdir):
         ("one.txt", 3, ((0, 0), (0, 2), (7, 1))), ("two.txt", 1, ((0, 0),))}
     assert read_index(spark, f"{workdir}/index").count() == 7
     assert look_up(spark, f"{workdir}/index", []).count() == 0
+
+
+def test_tokens_are_shuffled_once(spark, capsys):
+    lines = log_table(spark, ["a b a"])
+    inverted_index(lines, first=F.substring("word", 1, 1)).explain()
+    assert capsys.readouterr().out.count("- Exchange ") == 1
