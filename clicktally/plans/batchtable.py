@@ -42,4 +42,5 @@ def add_batch(spark: SparkSession, table: str, lines: DataFrame, **kinds: DataFr
     parts = [df.withColumn("kind", F.lit(kind)) for kind, df in (kinds | {"path": lines.select("path").distinct()}).items()]
     batch = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     name = f"{len(_finished(spark, table)):08d}-{uuid.uuid4().hex}"
-    batch.write.partitionBy("kind", "day").parquet(f"{table.rstrip('/')}/batches/batch={name}")
+    # Without this, every task would write a file for every day.
+    batch.hint("rebalance", "kind", "day").write.partitionBy("kind", "day").parquet(f"{table.rstrip('/')}/batches/batch={name}")

@@ -25,12 +25,17 @@ def merge_close_pairs(spark: SparkSession, table: str, lines: DataFrame, quarant
     A path must arrive whole. Clicks with a bad time or id go to the ``quarantine`` table, once.
     """
     lines = unmerged(spark, table, lines)
-    rejected = events.quarantine_lines(lines).where(F.col("reason").isin(events.REASON_BAD_TIME, events.REASON_BAD_ID))
+    # Other lines neither pair nor are rejected here, so the whole batch is parsed only once.
+    clicked = scratch_dir(spark, "landed-lines")
+    columns = lines.select("path", "offset", "value", "file_mtime")
+    events.click_rows(columns).select(columns.columns).write.parquet(clicked)
+    clicks = spark.read.schema(columns.schema).parquet(clicked)
+    rejected = events.quarantine_lines(clicks).where(F.col("reason").isin(events.REASON_BAD_TIME, events.REASON_BAD_ID))
     append_new(spark, rejected, quarantine, ["path", "offset", "reason"])
 
     staged = scratch_dir(spark, "landed-clicks")
     day = F.floor(F.col("epoch_s") / 86400).alias("day")
-    events.join_clicks(lines, integer_ids=True).groupBy("epoch_s", "ts", "id", F.col("file_mtime").alias("landed")).agg(
+    events.join_clicks(clicks, integer_ids=True).groupBy("epoch_s", "ts", "id", F.col("file_mtime").alias("landed")).agg(
         F.count(F.lit(1)).alias("c")).select("*", day).write.parquet(staged)
     new = spark.read.schema(f"{CLICKS}, day long").parquet(staged)
     near_days = new.select(F.explode(F.array(*[F.floor((F.col("epoch_s") + d) / 86400) for d in (1 - within_s, within_s - 1)]))).distinct()

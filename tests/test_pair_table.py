@@ -65,3 +65,9 @@ def test_late_files_change_reported_days(spark, workdir):
     want = wanted(spark, seen, workdir, "daily_audience")
     assert len(want) == 2 and diff([tuple(r) for r in audiences.daily_audience(spark, table).collect()], want) is None
     assert spark.read.parquet(quarantine).count() == 5
+
+
+def test_a_batch_has_one_small_file_per_kind_and_day(spark, workdir):
+    pairtable.merge_close_pairs(spark, f"{workdir}/pairs", made_up_files(spark).repartition(8), f"{workdir}/bad")
+    folders = [[f for f in files if f.endswith(".parquet")] for _, _, files in os.walk(f"{workdir}/pairs/batches")]
+    assert sum(map(bool, folders)) >= 4 and max(map(len, folders)) == 1
