@@ -205,6 +205,19 @@ def test_equal_scores_rank_by_id(spark):
     assert [r["doc_id"] for r in found.orderBy("rank").collect()] == list(range(1, 11))
 
 
+def test_shards_are_searched_one_at_a_time(spark, corpus, monkeypatch):
+    folders, scratch_dir = {}, search.scratch_dir
+    monkeypatch.setattr(search, "SHARD_DOCS", 8)
+    monkeypatch.setattr(search, "scratch_dir", lambda spark, name: folders.setdefault(name, scratch_dir(spark, name)))
+    blank = spark.createDataFrame([(i, None) for i in range(1000, 1020)], "doc_id long, text string")
+    rows = [(r["doc_id"], r["text"]) for r in corpus.unionByName(blank).collect()]
+    text = next(t for _, t in rows if t and len(t) > 500)
+    found = search.top_documents(corpus.unionByName(blank), spark.createDataFrame([(None, text)], "query_id long, text string"), 7)
+    assert [-r["score"] for r in found.orderBy("rank").collect()] == pytest.approx([s for s, _ in bm25(rows, text, 7)], abs=2e-3)
+    shards = spark.read.parquet(folders["index"]).groupBy("_metadata.file_path").count().collect()
+    assert len(shards) > 5 and {r["count"] for r in shards} == {1}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicate_groups(none).count() == 0
