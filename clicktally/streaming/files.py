@@ -13,9 +13,18 @@ from pyspark.sql import functions as F
 
 from clicktally.plans.ingest import current_word_counts, merge_word_counts
 
+LISTING_TASKS_PER_CORE = 4
+
 
 def read_text_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of text files landing anywhere under ``path``, with the file they came from as ``path``."""
+    """Lines of text files landing anywhere under ``path``, with the file they came from as ``path``.
+
+    Spark lists many folders in a job of up to 10,000 tasks, one for each folder. This session's listings
+    get a few tasks for each core instead, because a task takes longer to start than a folder to list.
+    """
+    tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(tasks, None) is None:
+        spark.conf.set(tasks, LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -146,3 +146,12 @@ def test_log_ingest_starts_again_after_a_stop_in_the_first_write(spark, workdir)
         ingest.ingest_lines(spark, lines, os.path.join(workdir, "events"))
         assert ingest.read_event_table(spark, os.path.join(workdir, "events")).count() == 1
     assert spark.read.parquet(os.path.join(workdir, "events_quarantine")).count() == 1
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, workdir):
+    tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark.conf.unset(tasks)
+    os.makedirs(os.path.join(workdir, "in"))
+    read_text_file_stream(spark, os.path.join(workdir, "in"))
+    assert int(spark.conf.get(tasks)) == 4 * spark.sparkContext.defaultParallelism
+    spark.conf.unset(tasks)
