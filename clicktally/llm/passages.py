@@ -12,6 +12,7 @@ window: of a passage with an edit, often only a few alignments are close enough.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -81,14 +82,17 @@ def windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per window. Its place holds the anchor and, in six bits each, how far before it the starts begin and end."""
+    """A row per window. Its place holds the anchor and, in six bits each, how far before it the starts begin and end.
+
+    The id comes last: so what neighbouring rows have in common is in one piece, and shuffles compress it well.
+    """
     for batch in batches:
         for row, texts in slices(batch.column(1)):
             text, key, first, last, anchor = windows(texts)
             yield pa.RecordBatch.from_arrays([
-                pa.array(key.view(np.int64)), batch.column(0).take(pa.array(row + text)),
-                pa.array(anchor << 12 | anchor - first << 6 | anchor - last),
-            ], names=["key", "doc_id", "place"])
+                pa.array(key.view(np.int64)), pa.array(anchor << 12 | anchor - first << 6 | anchor - last),
+                batch.column(0).take(pa.array(row + text)),
+            ], names=["key", "place", "doc_id"])
 
 
 _PASSAGE = (
@@ -148,6 +152,12 @@ def equal_passages(own: np.ndarray, start: np.ndarray, other: np.ndarray, match_
     return inside
 
 
+def aligned_windows(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First start, last start and the first one's match, from the numbers that :func:`repeated_passages` packs."""
+    first = places >> 35
+    return first, first + (places & 63), (places >> 6 & (1 << 29) - 1) - WORDS
+
+
 def between_places(text: str, starts: list[int]) -> str:
     """The text from the first word of the first passage to the last word of the last one.
 
@@ -159,24 +169,34 @@ def between_places(text: str, starts: list[int]) -> str:
     return text[first[0] : end[-1]] if len(first) else ""
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text, which takes a third less room in a shuffle than its own compression of whole blocks."""
+    for batch in batches:
+        texts = [zlib.compress(text, 1) for text in batch.column(1).cast(pa.binary()).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], names=batch.schema.names)
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Leave only what the passages need of each text that travels to its match."""
     for batch in batches:
-        pairs = zip(batch.column(2).to_pylist(), batch.column(3), strict=True)
-        texts = [between_places(text.as_py(), [s for p in places for s in (p["start"], p["last"])]) for places, text in pairs]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(texts, pa.string())], names=batch.schema.names)
+        texts = []
+        for places, text in zip(batch.column(2), batch.column(3), strict=True):
+            first, last, _ = aligned_windows(places.values.to_numpy())
+            text = between_places(zlib.decompress(text.as_py()).decode(), [*first.tolist(), *last.tolist()])
+            texts.append(zlib.compress(text.encode(), 1))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(texts, pa.binary())], names=batch.schema.names)
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Check the aligned passages of each pair of documents, and unite those that overlap."""
     for batch in batches:
         bounds_of = batch.column(2).offsets.to_numpy()
-        places = [batch.column(2).values.field(name).to_numpy().astype(np.int64) for name in ("start", "last", "match_start")]
+        places = aligned_windows(batch.column(2).values.to_numpy())
         out: list[tuple] = []
         for row in range(batch.num_rows):
-            doc, match, text, match_text = (batch.column(c)[row].as_py() for c in (0, 1, 3, 4))
+            doc, match, *packed = (batch.column(c)[row].as_py() for c in (0, 1, 3, 4))
             first, last, match_start = (place[bounds_of[row] : bounds_of[row + 1]] for place in places)
-            hashes, bounds = shingles([text, match_text])
+            hashes, bounds = shingles([zlib.decompress(text).decode() for text in packed])
             cut = int(first.min())
             own, other = hashes[: bounds[1]], hashes[bounds[1] :]
             passages: list[list] = []
@@ -214,17 +234,19 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     bound_batches(docs.sparkSession)
     rows = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    found = rows.mapInArrow(_rows, "key long, doc_id long, place long")
+    found = rows.mapInArrow(_rows, "key long, place long, doc_id long")
     first = F.min(F.struct("doc_id", "place")).over(Window.partitionBy("key"))
     linked = found.withColumn("first", first).where(F.col("doc_id") > F.col("first.doc_id"))
     anchor, match_anchor = (F.shiftright(place, 12) for place in ("place", "first.place"))
     back, ahead = F.shiftright("place", 6).bitwiseAND(F.lit(63)), F.col("place").bitwiseAND(F.lit(63))
-    pairs = linked.groupBy("doc_id", F.col("first.doc_id").alias("match_doc_id")).agg(F.collect_set(F.struct(
-        (anchor - back).cast("int").alias("start"), (anchor - ahead).cast("int").alias("last"),
-        (match_anchor - back).cast("int").alias("match_start"),
-    )).alias("places"))
-    # Both joins take the texts as they are, by the same key, so these are shuffled once.
-    own, match = rows.alias("own"), rows.alias("match")
+    # One number per window takes a fifth of a struct's room: 29 bits for each start, 6 for the window's length.
+    # A match may start up to a passage before its text.
+    start, match_start = F.shiftleft(anchor - back, 35), F.shiftleft(match_anchor - back + WORDS, 6)
+    place = start.bitwiseOR(match_start).bitwiseOR(back - ahead)
+    pairs = linked.groupBy("doc_id", F.col("first.doc_id").alias("match_doc_id")).agg(F.collect_set(place).alias("places"))
+    # Both joins take the same texts by the same key, so these are shuffled once.
+    texts = rows.mapInArrow(_packed, "doc_id long, text binary")
+    own, match = texts.alias("own"), texts.alias("match")
     pairs = pairs.alias("pair").join(own, F.col("pair.doc_id") == F.col("own.doc_id")).select("pair.*", "own.text")
     pairs = pairs.mapInArrow(_cut, pairs.schema)
     pairs = pairs.alias("pair").join(match, F.col("match_doc_id") == F.col("match.doc_id"))

@@ -2,9 +2,11 @@
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -169,6 +171,23 @@ def test_every_copy_of_a_passage_in_a_text_is_found(spark):
         assert any(r["start_word"] <= start + 10 and r["end_word"] >= start + 60 and r["end_word"] <= start + 80 for r in got)
 
 
+def test_a_match_may_start_before_its_text(spark):
+    rng = random.Random(14)
+    shared = prose(rng, 50, 10**6).split(" ")
+    rows = [(1, " ".join([*shared[2:], prose(rng, 40)])), (2, " ".join([prose(rng, 30), *shared, prose(rng, 40)]))]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert min(r["match_start_word"] for r in got) == 0 and max(r["match_end_word"] for r in got) >= 48
+    assert min(r["start_word"] for r in got) <= 30 and max(r["end_word"] for r in got) >= 80
+
+
+def test_texts_are_compressed_before_they_travel():
+    texts = ["", *(prose(random.Random(i), 300) for i in range(5))]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6)), pa.array(texts)], names=["doc_id", "text"])
+    (packed,) = passages._packed(iter([batch]))
+    assert [zlib.decompress(t).decode() for t in packed.column(1).to_pylist()] == texts
+    assert packed.column(1).nbytes < 0.6 * batch.column(1).nbytes
+
+
 def bm25(rows, query, k):
     docs = {i: Counter((t or "").lower().split()) for i, t in rows}
     mean = sum(sum(c.values()) for c in docs.values()) / len(docs)
