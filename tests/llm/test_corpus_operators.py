@@ -162,6 +162,47 @@ def test_sliding_likeness_equals_that_of_sets():
             assert sliding.at(start, start + shift) == len(a & b) / len(a | b)
 
 
+def test_later_documents_that_are_close_to_each_other_only_are_linked(spark):
+    rng = random.Random(21)
+    rows, pairs = [], set()
+    for i in range(0, 400, 4):
+        words = prose(rng, 50, 10**6).split(" ")
+        # The first two have too little of the passage to be close to it, but most of its minima.
+        versions = [words[:43], words[7:], words, [*words[:25], "changed", *words[26:]]]
+        rows += [(i + k, " ".join([prose(rng, 40, 10**6), *part, prose(rng, 40, 10**6)])) for k, part in enumerate(versions)]
+        pairs.add((i + 3, i + 2))
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {(r["doc_id"], r["match_doc_id"]) for r in got}
+    assert found <= pairs and len(found) >= 0.9 * len(pairs)
+    assert {(r["start_word"], r["end_word"]) for r in got} == {(40, 90)}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_close_sets_are_linked_or_have_a_common_neighbour(seed):
+    rng = np.random.default_rng(seed)
+    base = rng.integers(0, 2**32, (6, 46))
+    values = base[rng.integers(0, 6, 150)]
+    for row in values:
+        at = rng.integers(0, 46, rng.integers(0, 7))
+        row[at] = rng.integers(0, 2**32, len(at)) if rng.random() < 0.7 else row[0]
+    group, doc = rng.integers(0, 2, 150), rng.integers(0, 60, 150)
+    a, b, likeness = passages.close_sets(group, doc, np.ones(150, bool), values)
+    sets = [set(row) for row in values.tolist()]
+    near = lambda x, y: len(sets[x] & sets[y]) >= passages.SIMILARITY * len(sets[x] | sets[y])
+    linked = [{i} for i in range(150)]
+    for x, y, s in zip(a.tolist(), b.tolist(), likeness.tolist(), strict=True):
+        assert group[x] == group[y] and doc[x] != doc[y] and near(x, y)
+        assert s == len(sets[x] & sets[y]) / len(sets[x] | sets[y])
+        linked[x].add(y)
+        linked[y].add(x)
+    for x in range(150):
+        for y in range(x):
+            if group[x] == group[y] and doc[x] != doc[y] and near(x, y):
+                copies = [{z for z in range(150) if group[z] == group[i] and sets[z] == sets[i]} for i in (x, y)]
+                around = [set().union(*(linked[z] for z in part)) for part in copies]
+                assert around[0] & around[1]
+
+
 def test_every_copy_of_a_passage_in_a_text_is_found(spark):
     rng = random.Random(10)
     shared, parts = prose(rng, 70), [prose(rng, 60) for _ in range(5)]
