Daily audience refresh: read and parse each batch once

Symptom: daily_audience_refresh_job reads every batch of log lines three times and parses it twice.
Evidence: The rejected lines, the users of each day and the list of merged paths were three separate jobs over the same lines; 36 MB of log lines in five batches took 51.2 million rows read and 343 MB written to shuffles.
Fix: One aggregation with two grouping sets, users per day and paths with their rejected lines, is staged, and all later steps read that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1154 -> 892 s, shuffle 3.42 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.58 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4757 -> 3858 s, shuffle 20.75 -> 18.27 GB, spill 1.35 -> 1.36 GB, read 24.41 -> 15.58 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1060 -> 886 s, shuffle 3.42 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.58 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -18,6 +18,8 @@ from clicktally.sources.tables import scratch_dir
 
 USERS = "group_key string, id string, n long, clicked boolean, last_landed timestamp"
 REPORT = "group_key string, n_rows long, n_ids long, n_click_ids long, last_landed timestamp"
+USER_KEY = ["day", "group_key", "id"]
+LINE_KEY = ["path", "offset", "value", "reason"]
 
 
 def refresh_daily_audience(spark: SparkSession, table: str, lines: DataFrame, quarantine: str) -> None:
@@ -26,18 +28,26 @@ def refresh_daily_audience(spark: SparkSession, table: str, lines: DataFrame, qu
     A path must arrive whole. Lines with fewer than six fields or without a valid time go to the
     ``quarantine`` table, once.
     """
-    lines = unmerged(spark, table, lines)
-    parsed = with_epoch_seconds(with_fields(lines))
+    parsed = with_epoch_seconds(with_fields(unmerged(spark, table, lines)))
     reason = F.when(F.col("n_fields") < 6, REASON_SHORT).when(F.col("epoch_s").isNull(), REASON_BAD_TIME)
-    rejected = parsed.select("path", "offset", "value", reason.alias("reason")).where("reason IS NOT NULL")
-    append_new(spark, rejected, quarantine, ["path", "offset"])
-
+    parsed = parsed.withColumn("reason", reason).withColumn("day", F.floor(F.col("epoch_s") / 86400))
+    counted, rejected = F.col("reason").isNull(), F.col("reason").isNotNull()
+    parsed = parsed.select(
+        "path", "reason", "file_mtime", flag_is_set(F.col("click")).alias("click"),
+        *[F.when(counted, F.col(c)).alias(c) for c in USER_KEY], *[F.when(rejected, F.col(c)).alias(c) for c in ("offset", "value")],
+    )
+    # The lines are read and parsed once, for both their users and their paths with the rejected lines.
     staged = scratch_dir(spark, "landed-users")
-    counted = parsed.where((F.col("n_fields") >= 6) & F.col("epoch_s").isNotNull())
-    counted.groupBy(F.floor(F.col("epoch_s") / 86400).alias("day"), "group_key", "id").agg(
-        F.count(F.lit(1)).alias("n"), F.max(flag_is_set(F.col("click"))).alias("clicked"), F.max("file_mtime").alias("last_landed")
-    ).write.parquet(staged)
-    new = spark.read.schema(f"{USERS}, day long").parquet(staged)
+    landed = parsed.groupingSets([USER_KEY, LINE_KEY], *USER_KEY, *LINE_KEY).agg(
+        (F.grouping("path") == 1).alias("is_user"), F.count(F.lit(1)).alias("n"), F.max("click").alias("clicked"),
+        F.max("file_mtime").alias("last_landed"),
+    )
+    landed.write.parquet(staged)
+    landed = spark.read.schema(landed.schema).parquet(staged)
+    merged = landed.where(~F.col("is_user")).select(*LINE_KEY)
+    append_new(spark, merged.where(rejected), quarantine, ["path", "offset"])
+
+    new = landed.where(F.col("is_user") & F.col("day").isNotNull()).select(*USER_KEY, "n", "clicked", "last_landed")
     # At most one number per day of the calendar that the batch touches.
     days = [d for (d,) in new.select("day").distinct().collect()]
     users = new.unionByName(stored(spark, table, "user", USERS).where(F.col("day").isin(days)).select(new.columns))
@@ -47,7 +57,7 @@ def refresh_daily_audience(spark: SparkSession, table: str, lines: DataFrame, qu
         F.sum("n").alias("n_rows"), F.count_if(F.col("id") != "").alias("n_ids"),
         F.count_if((F.col("id") != "") & F.col("clicked")).alias("n_click_ids"), F.max("last_landed").alias("last_landed"),
     )
-    add_batch(spark, table, lines, user=new, report=report)
+    add_batch(spark, table, merged, user=new, report=report)
 
 
 def daily_audience(spark: SparkSession, table: str) -> DataFrame:

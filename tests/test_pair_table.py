@@ -67,6 +67,36 @@ def test_late_files_change_reported_days(spark, workdir):
     assert spark.read.parquet(quarantine).count() == 5
 
 
+def test_a_batch_is_read_once(spark, workdir):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = made_up_files(spark)
+    audiences.refresh_daily_audience(spark, f"{workdir}/audience", lines.mapInArrow(counted, lines.schema), f"{workdir}/bad")
+    assert read.value == lines.count()
+
+
+def test_odd_lines_of_a_batch(spark, workdir):
+    """Lines without text, place or landing time, repeated lines, an empty user and a path whose lines are all rejected; all made up."""
+    good = "2026-03-01 10:00:00,7,0,1,0,k"
+    rows = [("a", 0, good, 1), ("a", 0, good, 1), ("a", None, good, None), ("a", 9, None, 2), ("a", 9, None, 2), ("a", 20, good.replace(",7,", ",,"), 3),
+            ("b", 0, "short", 4), ("b", 0, "short", 4), ("b", 6, "", 4), ("b", 7, "no time,7,0,1,0,k", 4)]
+    lines = spark.createDataFrame(rows, "path string, offset long, value string, s long").withColumn("file_mtime", F.timestamp_seconds("s")).drop("s")
+    table, quarantine = f"{workdir}/audience", f"{workdir}/bad"
+    for _ in range(2):
+        audiences.refresh_daily_audience(spark, table, lines, quarantine)
+    (found,) = audiences.daily_audience(spark, table).withColumn("last_landed", F.unix_seconds("last_landed")).drop("day").collect()
+    assert tuple(found) == ("k", 4, 1, 1, 3)
+    bad = spark.read.parquet(quarantine).select("path", "offset", "value", "reason").collect()
+    assert sorted(map(tuple, bad), key=str) == [
+        ("a", 9, None, "bad_time"), ("b", 0, "short", "short"), ("b", 6, "", "short"), ("b", 7, "no time,7,0,1,0,k", "bad_time")]
+    assert {p for (p,) in spark.read.parquet(f"{table}/batches").where("kind = 'path'").select("path").collect()} == {"a", "b"}
+
+
 def test_a_batch_has_one_small_file_per_kind_and_day(spark, workdir):
     pairtable.merge_close_pairs(spark, f"{workdir}/pairs", made_up_files(spark).repartition(8), f"{workdir}/bad")
     folders = [[f for f in files if f.endswith(".parquet")] for _, _, files in os.walk(f"{workdir}/pairs/batches")]
