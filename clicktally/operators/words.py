File keywords: count a word's files without a second word count and join

Symptom: file_keywords writes and reads far more shuffle data than its input has.
Evidence: The corpus was split into words and counted twice, once for the weights and once for the number of files, and the two were then joined by word; 4.8 MB of corpus lines took 33 MB written to and read from shuffles, and 240,000 rows read.
Fix: A window over each word's rows counts its files, so there is one word count and no join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 779 -> 624 s, shuffle 4.21 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.46 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 5491 -> 3884 s, shuffle 25.24 -> 19.28 GB, spill 9.93 -> 5.34 GB, read 5.51 -> 2.77 GB, longest task 45 -> 48 s, peak JVM execution memory of a task 1342 -> 1409 MB; with hot keys, at 1 GB of input CPU 864 -> 736 s, shuffle 4.21 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.46 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -160,8 +160,9 @@ def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
         raise ValueError("k must be a positive integer")
     per_file = word_count_per_file(lines)
     n_all = F.broadcast(lines.agg(F.count_distinct("path").alias("n_all")))
-    rarity = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files")).join(n_all).where(F.col("n_files") < F.col("n_all"))
-    weighed = per_file.join(rarity, "word").withColumn("weight", F.col("n") * F.ln(F.col("n_all") / F.col("n_files")))
+    # A word has one row for each of its files: counting them in place saves a second count of all words and a join.
+    rare = per_file.withColumn("n_files", F.count(F.lit(1)).over(Window.partitionBy("word"))).join(n_all).where(F.col("n_files") < F.col("n_all"))
+    weighed = rare.withColumn("weight", F.col("n") * F.ln(F.col("n_all") / F.col("n_files")))
     best = Window.partitionBy("path").orderBy(F.round("weight", 6).desc(), F.asc("word"))
     ranked = weighed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("path", "rank", "word", "n", "weight")
