Search index: sort the tokens once, in more and smaller tasks

Symptom: inverted_index_job spills to disk while it writes the index.
Evidence: The lists of places were built by two aggregations that each sort their rows with a copy of the key, and the entries were then sorted again for the files, all in a few large tasks; 48 MB of corpus lines spilled 23 MB, and a task held up to 168 MB.
Fix: While the index is written, Spark aggregates by sorting, in the order that the files need, so one sort does for all three; tokens are dealt to at least 192 tasks, more if the session has more shuffle partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 886 -> 843 s, shuffle 2.65 -> 2.62 GB, spill 0.85 -> 0.00 GB, read 1.45 -> 1.44 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 336 -> 470 MB; at 6 GB of input CPU 4491 -> 3946 s, shuffle 15.94 -> 15.75 GB, spill 25.73 -> 6.01 GB, read 9.79 -> 9.76 GB, longest task 88 -> 104 s, peak JVM execution memory of a task 1242 -> 906 MB; with hot keys, at 1 GB of input CPU 870 -> 832 s, shuffle 2.65 -> 2.62 GB, spill 0.75 -> 0.00 GB, read 1.45 -> 1.44 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 336 -> 470 MB.

@@ -168,13 +168,15 @@ def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("path", "rank", "word", "n", "weight")
 
 
-def inverted_index(lines: DataFrame, **dealt: Column) -> DataFrame:
+def inverted_index(lines: DataFrame, tasks: int | None = None, **dealt: Column) -> DataFrame:
     """Per word and file, the word's places: ``word, path, n, places`` with places in order.
 
-    Rows with equal ``dealt`` columns, which must follow from ``word`` and ``path``, come to the same task.
+    Rows with equal ``dealt`` columns, which must follow from ``word`` and ``path``, come to the same task,
+    of ``tasks`` if given. The first of them leads the keys, so aggregation by sorting leaves the rows in its order, then by word and path.
     """
     places = F.array_sort(F.collect_list(F.struct("offset", "pos")))
     tokens = tokenize(lines).withColumns(dealt)
     if dealt:
-        tokens = tokens.repartition(*dealt)
-    return tokens.groupBy(*dealt, "word", "path").agg(F.count(F.lit(1)).alias("n"), places.alias("places"))
+        tokens = tokens.repartition(tasks, *dealt) if tasks else tokens.repartition(*dealt)
+    first, others = [*dealt][:1], [*dealt][1:]
+    return tokens.groupBy(*first, "word", "path", *others).agg(F.count(F.lit(1)).alias("n"), places.alias("places"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clicktally.operators.words import inverted_index
 
 FOLDERS = 64
+HASHED = "spark.sql.execution.useObjectHashAggregateExec"
 SCHEMA = "word string, path string, n long, places array<struct<offset:long,pos:int>>, part int"
 
 
@@ -21,9 +22,20 @@ def _part(word: Column) -> Column:
 
 def write_index(lines: DataFrame, index: str) -> None:
     """Write the index of all ``lines`` to a new folder."""
-    # Word and file in the key: a word of very many files is written by several tasks.
-    entries = inverted_index(lines, part=_part(F.col("word")), share=F.pmod(F.xxhash64("word", "path"), F.lit(4)))
-    entries.drop("share").sortWithinPartitions("part", "word", "path").write.partitionBy("part").parquet(index)
+    spark = lines.sparkSession
+    # A folder's words are dealt to several tasks by word and file, so a task holds little, also of a word of very many files.
+    # Up to 200 tasks, Spark deals rows out without holding them.
+    shares = max(3, int(spark.conf.get("spark.sql.shuffle.partitions")) // FOLDERS)
+    share = F.pmod(F.xxhash64("word", "path"), F.lit(shares))
+    entries = inverted_index(lines, FOLDERS * shares, part=_part(F.col("word")), share=share)
+    entries = entries.drop("share").sortWithinPartitions("part", "word", "path")
+    # Lists of very many keys are sorted anyway, with a copy of each key and again for the files. One sort does for all.
+    before = spark.conf.get(HASHED)
+    spark.conf.set(HASHED, "false")
+    try:
+        entries.write.partitionBy("part").parquet(index)
+    finally:
+        spark.conf.set(HASHED, before)
 
 
 def read_index(spark: SparkSession, index: str) -> DataFrame:

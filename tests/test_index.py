@@ -1,3 +1,4 @@
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clicktally.operators.words import inverted_index
@@ -19,3 +20,21 @@ def test_tokens_are_shuffled_once(spark, capsys):
     lines = log_table(spark, ["a b a"])
     inverted_index(lines, first=F.substring("word", 1, 1)).explain()
     assert capsys.readouterr().out.count("- Exchange ") == 1
+
+
+def test_odd_lines_of_an_index(spark, workdir):
+    """Repeated lines, lines without text, place or path, and a blank one; all made up."""
+    rows = [("a", 5, "x"), ("a", 5, "x"), ("a", None, "x"), ("a", 0, "y x"), ("b", 0, None), ("b", 1, " "), (None, 0, "x")]
+    write_index(spark.createDataFrame(rows, "path string, offset long, value string"), f"{workdir}/index")
+    found = {(r.word, r.path, r.n, tuple(map(tuple, r.places))) for r in read_index(spark, f"{workdir}/index").collect()}
+    assert found == {("x", "a", 4, ((None, 0), (0, 1), (5, 0), (5, 0))), ("y", "a", 1, ((0, 0),)), ("x", None, 1, ((0, 0),))}
+
+
+def test_an_index_is_sorted_once(spark, workdir, capsys, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: writer._df.explain())
+    setting = "spark.sql.execution.useObjectHashAggregateExec"
+    before = spark.conf.get(setting)
+    write_index(log_table(spark, ["a b a"]), f"{workdir}/index")
+    plan = capsys.readouterr().out
+    assert plan.count("- Sort [") == 1 and "ObjectHashAggregate" not in plan
+    assert spark.conf.get(setting) == before
